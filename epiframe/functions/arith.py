@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 _DEC = "decimal(38,0)"
 
+# Decimal places a per-million value below one may need (see ``per_million``).
+MAX_SMALL_DIGITS = 7
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -77,9 +80,10 @@ def per_million(count: Column | str, population: Column | str) -> Column:
     p = population.cast(_DEC)
     below_one = (a > 0) & (a * F.lit(1_000_000) < p)
     # Smallest k with count * 10^(6 + k) >= population gives the position of
-    # the first significant digit of a value below one.
+    # the first significant digit of a value below one.  A count of at least
+    # one over a population below 10^13 needs k <= 7.
     small = None
-    for k in range(1, 13):
+    for k in range(1, MAX_SMALL_DIGITS + 1):
         branch = rounded_ratio(count, population, 1_000_000 * 10 ** k, 0) / F.lit(float(10 ** k))
         cond = (a * F.lit(10 ** (6 + k))).cast(_DEC) >= p
         small = F.when(cond, branch) if small is None else small.when(cond, branch)

@@ -23,8 +23,8 @@ def _col(c: Column | str) -> Column:
 def parse_report_date(text: Column | str) -> Column:
     """Date named by ``text`` in either accepted layout, else NULL."""
     t = _col(text)
-    return (F.when(t.rlike(ISO_DATE_REGEX), F.try_to_date(t, F.lit("yyyy-MM-dd")))
-            .when(t.rlike(SLASH_DATE_REGEX), F.try_to_date(t, F.lit("yyyy/M/d"))))
+    return (F.when(t.rlike(ISO_DATE_REGEX), F.try_to_date(t, "yyyy-MM-dd"))
+            .when(t.rlike(SLASH_DATE_REGEX), F.try_to_date(t, "yyyy/M/d")))
 
 
 def date_layout(text: Column | str) -> Column:

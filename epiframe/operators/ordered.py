@@ -16,8 +16,9 @@ How the halo is found without touching the whole country at once:
    row-number filter that Spark evaluates partially before the shuffle.
    Its size is ``width`` x buckets, independent of rows per bucket.
 2. Over the tails of one country in order, the ``width`` rows ending at a
-   bucket's last row are the rows that precede the *next* bucket.  They are
-   collected with a bounded row frame and tagged with that next bucket.
+   bucket's last row are the rows that precede the *next* bucket, whose
+   first row follows it.  They are collected with a bounded row frame and
+   tagged with that next bucket.
 3. Halo rows are unioned in front of their bucket; the final window runs per
    (country, day) and halo rows are dropped afterwards.
 """
@@ -44,7 +45,8 @@ def _desc(cols: Sequence[str]) -> list[Column]:
 
 def ordered_changes(df: DataFrame, group: Sequence[str], order: Sequence[str],
                     changes: dict[str, str], means: dict[str, str], width: int = 7,
-                    split_by_day: bool = True) -> DataFrame:
+                    split_by_day: bool = True, between: dict[str, Column] | None = None,
+                    position: str | None = None) -> DataFrame:
     """Add lag differences and trailing means in a per-group row order.
 
     ``order`` lists the ordering columns, ascending with NULLs last; its first
@@ -52,11 +54,15 @@ def ordered_changes(df: DataFrame, group: Sequence[str], order: Sequence[str],
     an output name to the column it differences (value minus the previous
     row's value, NULL on a group's first row or when either is NULL);
     ``means`` maps an output name to a change it averages over the current
-    row and up to ``width - 1`` earlier rows, skipping NULLs.
+    row and up to ``width - 1`` earlier rows, skipping NULLs.  ``between``
+    adds columns after the changes and before the means (a mean may average
+    one of them).  ``position`` names an optional output column whose values
+    increase along the order within a group (day first, NULL day last).
     """
+    between = between or {}
     group, order = list(group), list(order)
     if not split_by_day:
-        return _windowed(df, group, order, changes, means, width)
+        return _windowed(df, group, order, changes, means, width, between, position)
 
     day = order[0]
     rest = order[1:]
@@ -71,33 +77,40 @@ def ordered_changes(df: DataFrame, group: Sequence[str], order: Sequence[str],
 
     # 2. Rows preceding the next bucket: a bounded frame over the tails of a
     #    group, read at each bucket's last row, tagged with the next bucket.
+    #    ``lead`` runs in the same window as the frame, so rows that tie in
+    #    the order (exact copies) are seen in one consistent sequence.
     over_tails = Window.partitionBy(*group).orderBy(*_asc([_BUCKET, *rest]))
     payload = F.struct(*[F.col(c) for c in cols if c not in group])
     gathered = tails.select(
-        *group, _BUCKET, _RANK,
+        *group, _BUCKET,
         F.collect_list(payload).over(over_tails.rowsBetween(1 - width, Window.currentRow))
-        .alias("_rows"))
-    last_rows = gathered.where(F.col(_RANK) == 1)
-    next_w = Window.partitionBy(*group).orderBy(F.col(_BUCKET).asc_nulls_last())
-    tagged = last_rows.select(*group, "_rows",
-                              F.lead(F.struct(F.col(_BUCKET).alias("b"))).over(next_w)
-                              .alias("_next"))
-    halo = (tagged.where(F.col("_next").isNotNull())
+        .alias("_rows"),
+        F.lead(F.struct(F.col(_BUCKET).alias("b"))).over(over_tails).alias("_next"))
+    starts_next = F.col("_next").isNotNull() & ~F.col("_next.b").eqNullSafe(F.col(_BUCKET))
+    halo = (gathered.where(starts_next)
             .select(*group, F.col("_next.b").alias(_BUCKET), F.explode("_rows").alias("_r"))
             .select(*[F.col(c) if c in group else F.col(f"_r.{c}").alias(c) for c in cols],
                     _BUCKET, F.lit(True).alias(_HALO)))
 
     # 3. One window per (group, day) bucket with its halo in front.
     both = base.unionByName(halo)
-    out = _windowed(both, [*group, _BUCKET], order, changes, means, width)
+    out = _windowed(both, [*group, _BUCKET], order, changes, means, width, between, position)
     return out.where(~F.col(_HALO)).drop(_HALO, _BUCKET)
 
 
 def _windowed(df: DataFrame, partition: list[str], order: list[str],
-              changes: dict[str, str], means: dict[str, str], width: int) -> DataFrame:
+              changes: dict[str, str], means: dict[str, str], width: int,
+              between: dict[str, Column], position: str | None) -> DataFrame:
     w = Window.partitionBy(*partition).orderBy(*_asc(order))
     frame = w.rowsBetween(1 - width, Window.currentRow)
+    extra = []
+    if position:
+        day = F.col(order[0])
+        extra = [F.struct(day.isNull().alias("undated"), day.alias("day"),
+                          F.row_number().over(w).alias("n")).alias(position)]
     with_changes = df.select("*", *[(F.col(src) - F.lag(src).over(w)).alias(name)
-                                    for name, src in changes.items()])
+                                    for name, src in changes.items()], *extra)
+    if between:
+        with_changes = with_changes.withColumns(between)
     return with_changes.select("*", *[F.avg(src).over(frame).alias(name)
                                       for name, src in means.items()])
