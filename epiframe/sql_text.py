@@ -23,10 +23,10 @@ FROM case_reports"""
 # The current series: one row per place and day, latest restatement winning.
 SQL_CURRENT = f"""
 SELECT country_region, province_state, obs_date,
-       arg_max(confirmed, k) AS confirmed, arg_max(deaths, k) AS deaths,
-       arg_max(recovered, k) AS recovered, arg_max(active, k) AS active,
-       arg_max(who_region, k) AS who_region, arg_max(lat, k) AS lat,
-       arg_max(long, k) AS long, max(ingested_at) AS ingested_at
+       arg_max_null(confirmed, k) AS confirmed, arg_max_null(deaths, k) AS deaths,
+       arg_max_null(recovered, k) AS recovered, arg_max_null(active, k) AS active,
+       arg_max_null(who_region, k) AS who_region, arg_max_null(lat, k) AS lat,
+       arg_max_null(long, k) AS long, max(ingested_at) AS ingested_at
 FROM (SELECT *, row_number() OVER (
           PARTITION BY country_region, province_state, obs_date
           ORDER BY ingested_at NULLS FIRST, confirmed NULLS FIRST, deaths NULLS FIRST,
