@@ -28,7 +28,7 @@ def series_partitioned_export(spark: SparkSession, data_dir: str,
     """Write the current series partitioned by observation month; read it back."""
     path = path or work_path(spark, "series_by_month")
     write_partitioned(series_table.with_month(current(spark, data_dir)), path,
-                      series_table.MONTH)
+                      series_table.MONTH, series_table.CLUSTER)
     return spark.read.parquet(path).select(*CURRENT_COLUMNS, series_table.MONTH)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 # CSV options that make an export read back as the same rows: NULL as NA,
@@ -43,10 +45,18 @@ def append_table(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str) -> str:
+def write_partitioned(df: DataFrame, path: str, partition_col: str,
+                      cluster_by: Sequence[str] = ()) -> str:
     """Write ``df`` partitioned by ``partition_col``, replacing only the
-    partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    partitions present in ``df`` (dynamic partition overwrite).
+
+    Rows are first range-partitioned by the partition column and then
+    ``cluster_by``: each task writes a contiguous key range, so it touches
+    one or two partition folders instead of all of them, while a large
+    partition value is still spread over several tasks.
+    """
+    clustered = df.repartitionByRange(partition_col, *cluster_by)
+    (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     return path
 

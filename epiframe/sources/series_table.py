@@ -19,6 +19,7 @@ from epiframe.session import checkpoint_dir
 from epiframe.sources.files import write_partitioned
 
 MONTH = "obs_month"
+CLUSTER = ("country_region", "province_state", "obs_date")
 
 
 def with_month(df: DataFrame) -> DataFrame:
@@ -54,4 +55,4 @@ def upsert_series(spark: SparkSession, batch: DataFrame, path: str) -> None:
     else:
         merged = incoming
     merged = merged.checkpoint(eager=True)
-    write_partitioned(merged, path, MONTH)
+    write_partitioned(merged, path, MONTH, CLUSTER)

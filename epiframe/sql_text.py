@@ -57,3 +57,19 @@ def sql_outcome_ratio(num: str, den: str) -> str:
     return (f"(CASE WHEN ({num}) IS NULL OR ({den}) IS NULL THEN NULL "
             f"WHEN ({den}) = 0 THEN CASE WHEN ({num}) = 0 THEN 0.0 ELSE 'inf'::DOUBLE END "
             f"ELSE {sql_r2(num, den, 100)} END)")
+
+# Reports per country and UTC arrival hour, with distinct places.
+SQL_ARRIVALS_HOURLY = """
+SELECT country_region, date_trunc('hour', ingested_at) AS window_start, count(*) AS n_reports,
+       count(DISTINCT coalesce(province_state, chr(0) || 'null')) AS n_places
+FROM case_reports GROUP BY ALL"""
+
+# Reports arriving more than seven full days after the described day ends.
+SQL_LATE_ALERTS = f"""
+SELECT country_region, province_state, obs_date, ingested_at, confirmed,
+       (epoch_us(ingested_at) - (CAST(epoch(obs_date) AS BIGINT) + 86400) * 1000000)
+         / 86400000000.0 AS lag_days
+FROM (SELECT *, {SQL_PARSE_DATE} AS obs_date FROM case_reports) s
+WHERE obs_date IS NOT NULL
+  AND (epoch_us(ingested_at) - (CAST(epoch(obs_date) AS BIGINT) + 86400) * 1000000)
+      > 7 * 86400000000"""
