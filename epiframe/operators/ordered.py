@@ -67,12 +67,15 @@ def ordered_changes(df: DataFrame, group: Sequence[str], order: Sequence[str],
     day = order[0]
     rest = order[1:]
     cols = df.columns
-    base = df.withColumn(_BUCKET, F.col(day)).withColumn(_HALO, F.lit(False))
+    # One hash exchange on (group, day) serves both the tails and the final
+    # window; the small halo is exchanged the same way so that the union
+    # keeps that partitioning.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base = df.withColumn(_BUCKET, F.col(day)).repartition(n, *group, _BUCKET)
 
     # 1. The last `width` rows of each (group, day) bucket.
     bucket_w = Window.partitionBy(*group, _BUCKET).orderBy(*_desc(order))
-    tails = (base.select(*group, _BUCKET, *[c for c in cols if c not in group],
-                         F.row_number().over(bucket_w).alias(_RANK))
+    tails = (base.select("*", F.row_number().over(bucket_w).alias(_RANK))
              .where(F.col(_RANK) <= width))
 
     # 2. Rows preceding the next bucket: a bounded frame over the tails of a
@@ -93,7 +96,8 @@ def ordered_changes(df: DataFrame, group: Sequence[str], order: Sequence[str],
                     _BUCKET, F.lit(True).alias(_HALO)))
 
     # 3. One window per (group, day) bucket with its halo in front.
-    both = base.unionByName(halo)
+    both = (base.withColumn(_HALO, F.lit(False))
+            .unionByName(halo.repartition(n, *group, _BUCKET)))
     out = _windowed(both, [*group, _BUCKET], order, changes, means, width, between, position)
     return out.where(~F.col(_HALO)).drop(_HALO, _BUCKET)
 
