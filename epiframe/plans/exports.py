@@ -22,6 +22,17 @@ def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.clean_header_names(_lines(spark, data_dir))
 
 
+CLEAN_COLUMN_NAMES_SQL = """
+WITH h AS (
+  SELECT string_split(regexp_replace(regexp_replace(line, '^\ufeff', ''), '\r$', ''), ',')
+         AS f
+  FROM report_lines WHERE line_no = 1),
+e AS (SELECT DISTINCT CAST(generate_subscripts(f, 1) AS INTEGER) AS position,
+             unnest(f) AS raw_name FROM h)
+SELECT position, raw_name, lower(regexp_replace(raw_name, '\s+|/|\.', '_', 'g')) AS clean_name
+FROM e"""
+
+
 def bulk_load(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Append valid export lines to a typed series table and set bad ones aside.
 
