@@ -77,16 +77,20 @@ def global_daily(totals: DataFrame, clip_new_cases: bool = True) -> DataFrame:
     pos_prev = F.when(first, F.lit(0)).otherwise(
         F.coalesce(F.lag("confirmed").over(w) > 0, F.lit(False)).cast("int"))
     per_row = totals.select("obs_date", *steps, case_step.alias("_new_cases"),
-                            (pos_now - pos_prev).alias("_d_pos"))
+                            (pos_now - pos_prev).alias("_d_pos"),
+                            first.cast("int").alias("_starts"))
     per_day = per_row.groupBy("obs_date").agg(
         *[F.sum(c).alias(c) for c in per_row.columns if c != "obs_date"])
 
     # Every country carries a known 0 before its first day, so a world total
-    # is NULL only when all countries carry NULL: the running sum of the
-    # known-steps is minus the number of countries carrying NULL.
-    n_countries = totals.select(F.count_distinct("country_region")).scalar()
+    # is NULL only when every country has started and carries NULL.  The
+    # running sum of the known-steps is minus the number of started countries
+    # carrying NULL; the number of countries is the final started count.  The
+    # per-day table has one row per calendar day, so these windows are small.
     run = Window.orderBy("obs_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    world = per_day.select(
+    started = per_day.select("*", F.sum("_starts").over(run).alias("_started"))
+    n_countries = F.max("_started").over(Window.partitionBy())
+    world = started.select(
         "obs_date", "_new_cases",
         *[F.when(n_countries + F.sum(f"_k_{c}").over(run) > 0, F.sum(f"_d_{c}").over(run))
           .alias(c) for c in COUNTS],
@@ -121,36 +125,43 @@ LATEST_SNAPSHOT_COLUMNS = ["country_region", "confirmed", "deaths", "recovered",
                            "who_region"]
 
 
-def _carried(c: str, day: Column) -> Column:
-    """Carried value of count ``c`` on ``day`` within a per-country aggregate."""
-    on_or_before = F.when(F.col("obs_date") <= day, F.col("obs_date"))
-    return F.when(F.max(on_or_before).isNull(), F.lit(0)).otherwise(F.max_by(c, on_or_before))
-
-
-def main_region(current: DataFrame) -> DataFrame:
-    """Each country's most frequent non-NULL region; ties to the smallest."""
-    counts = (current.where(F.col("who_region").isNotNull())
-              .groupBy("country_region", "who_region").agg(F.count(F.lit(1)).alias("n")))
-    return (counts.groupBy("country_region")
-            .agg(F.min(F.struct((-F.col("n")).alias("m"), F.col("who_region"))).alias("b"))
-            .select("country_region", F.col("b.who_region").alias("who_region")))
-
-
-def latest_snapshot(current: DataFrame, totals: DataFrame) -> DataFrame:
+def latest_snapshot(current: DataFrame, last_day: Column | None = None) -> DataFrame:
     """Country totals on the last series day D with changes and weekly figures.
 
-    D is computed once as a scalar subquery; each country's values on D,
-    D - 1 and D - 7 are carried values, taken in a single aggregation.
+    D is a scalar subquery, by default over ``current``; callers holding the
+    raw reports pass a cheaper one (the largest parsed day of the reports,
+    which is the same day).  The current series is read once: one
+    grouping-sets aggregate yields both the country-day totals and the
+    per-country region counts, and one per-country aggregate then takes the
+    carried values on D, D - 1 and D - 7 and the most frequent region.
     """
-    last_day = totals.select(F.max("obs_date")).scalar()
+    if last_day is None:
+        last_day = current.select(F.max("obs_date")).scalar()
     prev_day = F.date_sub(last_day, 1)
     week_day = F.date_sub(last_day, 7)
-    agg = totals.groupBy("country_region").agg(
-        *[_carried(c, last_day).alias(c) for c in COUNTS],
-        *[_carried(c, prev_day).alias(f"_p_{c}") for c in COUNTS],
-        _carried("confirmed", week_day).alias("confirmed_last_week"))
+    both = current.groupingSets(
+        [["country_region", "obs_date"], ["country_region", "who_region"]],
+        "country_region", "obs_date", "who_region",
+    ).agg(*[F.sum(c).alias(c) for c in COUNTS], F.count(F.lit(1)).alias("_n"),
+          F.grouping_id().alias("_set"))
+    # _set is 1 for (country, day) rows and 2 for (country, region) rows.
+    region_rank = F.when((F.col("_set") == 2) & F.col("who_region").isNotNull(),
+                         F.struct((-F.col("_n")).alias("m"), F.col("who_region").alias("r")))
+    day_rows = F.col("_set") == 1
+
+    def carried(c: str, day: Column) -> Column:
+        on_or_before = F.when(day_rows & (F.col("obs_date") <= day), F.col("obs_date"))
+        return F.when(F.max(on_or_before).isNull(), F.lit(0)).otherwise(
+            F.max_by(c, on_or_before))
+
+    agg = both.groupBy("country_region").agg(
+        *[carried(c, last_day).alias(c) for c in COUNTS],
+        *[carried(c, prev_day).alias(f"_p_{c}") for c in COUNTS],
+        carried("confirmed", week_day).alias("confirmed_last_week"),
+        F.max(day_rows.cast("int")).alias("_dated"),
+        F.min_by("who_region", region_rank).alias("who_region"))
     week_change = F.col("confirmed") - F.col("confirmed_last_week")
-    out = agg.select(
+    out = agg.where(F.col("_dated") == 1).select(
         "country_region", *COUNTS,
         (F.col("confirmed") - F.coalesce("deaths", F.lit(0)) - F.col("recovered")).alias("active"),
         F.greatest(F.col("confirmed") - F.col("_p_confirmed"), F.lit(0)).alias("new_cases"),
@@ -160,6 +171,6 @@ def latest_snapshot(current: DataFrame, totals: DataFrame) -> DataFrame:
         outcome_ratio("recovered", "confirmed").alias("recovered_per_100_cases"),
         outcome_ratio("deaths", "recovered").alias("deaths_per_100_recovered"),
         "confirmed_last_week", week_change.alias("week_change"),
-        week_pct_increase(week_change, F.col("confirmed_last_week")).alias("week_pct_increase"))
-    return out.join(main_region(current), "country_region", "left").select(
-        *LATEST_SNAPSHOT_COLUMNS)
+        week_pct_increase(week_change, F.col("confirmed_last_week")).alias("week_pct_increase"),
+        "who_region")
+    return out.select(*LATEST_SNAPSHOT_COLUMNS)

@@ -246,10 +246,18 @@ SELECT obs_date, confirmed, deaths, recovered, confirmed - deaths - recovered AS
 FROM w WINDOW o AS (ORDER BY obs_date)"""
 
 
+def last_series_day(spark: SparkSession, data_dir: str):
+    """Largest parsed day of the reports, as a scalar subquery.
+
+    Reads one column and reduces it map-side; it equals the last day of the
+    current series, whose days are exactly the parsed days of the reports.
+    """
+    return series(spark, data_dir).select(F.max("obs_date")).scalar()
+
+
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country totals on the last series day, shaped like the case snapshot."""
-    cur = current(spark, data_dir)
-    return carry.latest_snapshot(cur, ops.country_day_totals(cur))
+    return carry.latest_snapshot(current(spark, data_dir), last_series_day(spark, data_dir))
 
 
 def _carried_sql(col: str, day: str) -> str:
