@@ -144,3 +144,35 @@ def conform_series(df: DataFrame) -> DataFrame:
     types["ingested_at"] = "timestamp"
     out = conform(df, aliases, types)
     return out.select(*SERIES_COLUMNS)
+
+
+# Candidate names the trend query merges by value, in order.  Unlike
+# ``SERIES_ALIASES`` (first existing name wins), the first non-NULL value
+# among the present aliases wins, row by row.
+TREND_VALUE_ALIASES: dict[str, tuple[str, ...]] = {
+    "obs_date": ("observation_date", "date", "dt", "obs_date", "report_date"),
+    "country_region": ("country_region", "country", "countryregion", "country_name"),
+    "province_state": ("province_state", "province", "state"),
+    "confirmed": ("confirmed", "total_cases", "confirmed_cases"),
+    "deaths": ("deaths", "total_deaths"),
+}
+
+
+def coalesce_aliases(df: DataFrame, aliases: dict[str, tuple[str, ...]] = TREND_VALUE_ALIASES,
+                     types: dict[str, str] | None = None) -> DataFrame:
+    """One column per canonical name: the first non-NULL value among its aliases.
+
+    Aliases absent from ``df`` are skipped; a name with no present alias is
+    an all-NULL column.  Values are cast as ``conform`` casts them.
+    """
+    types = types or {"obs_date": "date", "country_region": "string",
+                      "province_state": "string"}
+    cleaned = clean_column_names(df)
+    outputs = []
+    for name, cands in aliases.items():
+        target = types.get(name, "long")
+        present = [coerce(F.col(f"`{c}`"), cleaned.schema[c].dataType, target)
+                   for c in cands if c in cleaned.columns]
+        value = F.coalesce(*present) if present else F.lit(None).cast(target)
+        outputs.append(value.alias(name))
+    return cleaned.select(*outputs)

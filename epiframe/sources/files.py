@@ -72,3 +72,31 @@ def load_csv(spark: SparkSession, path: str, schema, mode: str = "FAILFAST") ->
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
             .schema(schema).csv(path))
+
+
+def bulk_load_csv(spark: SparkSession, path: str, schema, table_path: str) -> str:
+    """Append a CSV file to a typed Parquet table, columns taken by position.
+
+    The load is all or nothing: a malformed row fails it before anything is
+    appended.
+    """
+    return append_table(load_csv(spark, path, schema), table_path)
+
+
+def preview_csv_files(spark: SparkSession, paths, n: int = 3) -> dict[str, DataFrame | None]:
+    """The first ``n`` rows of each CSV file with inferred types.
+
+    A missing file maps to None instead of failing the others.  Inference
+    reads the file, so this is meant for a look at a few files, not for
+    loading them.
+    """
+    from pyspark.errors import AnalysisException
+
+    previews: dict[str, DataFrame | None] = {}
+    for path in paths:
+        try:
+            previews[path] = (spark.read.option("header", "true")
+                              .option("inferSchema", "true").csv(path).limit(n))
+        except AnalysisException:
+            previews[path] = None
+    return previews

@@ -153,3 +153,13 @@ def test_current_series_prefers_latest_then_larger_counts(spark):
     assert rows(cur.select("confirmed")) == [(8,)]
     cur2 = ops.current_series(base.unionByName(tie_null))
     assert rows(cur2.select("confirmed")) == [(10,)]
+
+
+def test_coalesce_aliases_merges_by_value(spark):
+    df = spark.createDataFrame([(None, "A", "2020-01-02", 5), ("B", None, None, None)],
+                               "country_region string, country string, date string, "
+                               "total_cases long")
+    out = conform.coalesce_aliases(df)
+    assert out.columns == ["obs_date", "country_region", "province_state", "confirmed", "deaths"]
+    assert rows(out) == [(dt.date(2020, 1, 2), "A", None, 5, None),
+                         (None, "B", None, None, None)]

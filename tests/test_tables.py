@@ -101,3 +101,19 @@ def test_query_scan_runs_user_sql(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     out = tables.query_scan(spark, data_dir, "SELECT count(*) AS n FROM case_snapshot")
     assert out.first()["n"] == 187
+
+
+def test_bulk_load_csv_appends_and_preview_tolerates_missing(spark):
+    folder = tempfile.mkdtemp(prefix="bulk-")
+    path = os.path.join(folder, "day.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("Date,Confirmed,No. of countries\r\n2020-01-22,555,6\r\n2020-01-23,654,8\r\n")
+    schema = "obs_date date, confirmed long, country_count long"
+    table = os.path.join(folder, "table")
+    files.bulk_load_csv(spark, path, schema, table)
+    files.bulk_load_csv(spark, path, schema, table)
+    assert spark.read.parquet(table).count() == 4
+    previews = files.preview_csv_files(spark, [path, os.path.join(folder, "absent.csv")], 1)
+    assert previews[os.path.join(folder, "absent.csv")] is None
+    first = previews[path].collect()
+    assert len(first) == 1 and first[0]["Confirmed"] == 555
