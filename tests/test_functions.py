@@ -76,6 +76,7 @@ def test_count_coercion_truncates_text_decimals(spark):
 
 
 def _series(spark, values, country="A", province=None):
+    # Made-up daily cumulative counts for one place.
     start = dt.date(2020, 1, 1)
     data = [(start + dt.timedelta(days=i), country, province, v, 0, None, None, None, None,
              None, None, dt.datetime(2020, 2, 1)) for i, v in enumerate(values)]

@@ -73,6 +73,7 @@ def test_csv_export_round_trip(spark):
 
 
 def test_csv_load_by_position(spark):
+    # Made-up file: a quoted comma and an infinite stored ratio.
     folder = tempfile.mkdtemp(prefix="load-")
     path = os.path.join(folder, "cases.csv")
     with open(path, "w", encoding="utf-8") as f:
@@ -104,6 +105,7 @@ def test_query_scan_runs_user_sql(spark, data_root):
 
 
 def test_bulk_load_csv_appends_and_preview_tolerates_missing(spark):
+    # Made-up world-table rows.
     folder = tempfile.mkdtemp(prefix="bulk-")
     path = os.path.join(folder, "day.csv")
     with open(path, "w", encoding="utf-8") as f:
