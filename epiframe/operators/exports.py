@@ -55,10 +55,19 @@ def clean_header_names(lines: DataFrame) -> DataFrame:
 
 
 def _split_data_lines(lines: DataFrame) -> DataFrame:
+    """Data lines with their raw and unquoted fields, split once per line.
+
+    The split is produced by a generator (one element per line): filters on
+    values derived from the fields cannot be pushed below a generator, so
+    the optimizer does not copy the split into every later reference.
+    """
     data = lines.where(F.col("line_no") > 1)
     raw = split_fields(strip_line_end(F.col("line")))
-    return data.select("line_id", "file_name", "line_no", "line", raw.alias("_raw")).select(
-        "*", F.transform("_raw", unquote).alias("_f"))
+    parsed = F.struct(raw.alias("raw"), F.transform(raw, unquote).alias("fields"))
+    return (data.select("line_id", "file_name", "line_no", "line",
+                        F.explode(F.array(parsed)).alias("_p"))
+            .select("line_id", "file_name", "line_no", "line",
+                    F.col("_p.raw").alias("_raw"), F.col("_p.fields").alias("_f")))
 
 
 def _strict_reason(n: Column) -> Column:
