@@ -21,10 +21,19 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_report_date(text: Column | str) -> Column:
-    """Date named by ``text`` in either accepted layout, else NULL."""
+    """Date named by ``text`` in either accepted layout, else NULL.
+
+    The regular expressions fix the layout, so the text (zero-padded into
+    ``yyyy-MM-dd`` for the slash layout) goes through a plain date cast,
+    which is much cheaper than pattern-based parsing and yields NULL for
+    impossible days.
+    """
     t = _col(text)
-    return (F.when(t.rlike(ISO_DATE_REGEX), F.try_to_date(t, "yyyy-MM-dd"))
-            .when(t.rlike(SLASH_DATE_REGEX), F.try_to_date(t, "yyyy/M/d")))
+    parts = F.split(t, "/")
+    padded = F.concat_ws("-", F.get(parts, 0), F.lpad(F.get(parts, 1), 2, "0"),
+                         F.lpad(F.get(parts, 2), 2, "0"))
+    return (F.when(t.rlike(ISO_DATE_REGEX), t.try_cast("date"))
+            .when(t.rlike(SLASH_DATE_REGEX), padded.try_cast("date")))
 
 
 def date_layout(text: Column | str) -> Column:

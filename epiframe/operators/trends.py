@@ -31,11 +31,20 @@ ENRICHED_COLUMNS = ["obs_date", "country_region", "province_state", "confirmed",
                     "new_cases", "new_cases_7d", "new_deaths", "new_deaths_7d"]
 
 
+# Rows of daily_trends that tie on these columns are identical in every
+# column the result uses, so the order needs no further tie-breaks.
+DAILY_ORDER = ["obs_date", "province_state", "confirmed", "deaths"]
+
+
 def daily_trends(series: DataFrame, width: int = 7, split_by_day: bool = True) -> DataFrame:
-    """Dated series rows with new cases and 7-row means of new cases and deaths."""
-    dated = series.where(F.col("obs_date").isNotNull())
+    """Dated series rows with new cases and 7-row means of new cases and deaths.
+
+    Only the five columns the result uses are shuffled and sorted.
+    """
+    dated = (series.where(F.col("obs_date").isNotNull())
+             .select("country_region", *DAILY_ORDER))
     out = ordered_changes(
-        dated.drop("new_cases"), ["country_region"], TREND_ORDER,
+        dated, ["country_region"], DAILY_ORDER,
         changes={"new_cases": "confirmed", "_death_change": "deaths"},
         means={"new_cases_7d": "new_cases", "deaths_7d": "_death_change"},
         width=width, split_by_day=split_by_day, position="_pos")
