@@ -57,7 +57,7 @@ def duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DUPLICATE_REPORTS_SQL = """
 SELECT province_state, country_region, lat, lon, report_date, confirmed, deaths, recovered,
-       active, who_region, ingested_at, count(*) AS n_copies
+       active, who_region, CAST(ingested_at AS TIMESTAMP) AS ingested_at, count(*) AS n_copies
 FROM case_reports GROUP BY ALL HAVING count(*) >= 2"""
 
 
@@ -79,7 +79,8 @@ r AS (SELECT *,
                                     lat DESC NULLS LAST, long DESC NULLS LAST) AS last_rank
       FROM s WHERE obs_date IS NOT NULL)
 SELECT country_region, province_state, obs_date, count(*) AS n_versions,
-       min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested,
+       CAST(min(ingested_at) AS TIMESTAMP) AS first_ingested,
+       CAST(max(ingested_at) AS TIMESTAMP) AS last_ingested,
        arg_max_null(confirmed, first_rank = 1) AS first_confirmed,
        arg_max_null(confirmed, last_rank = 1) AS last_confirmed
 FROM r GROUP BY country_region, province_state, obs_date HAVING count(*) >= 2"""

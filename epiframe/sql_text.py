@@ -13,11 +13,12 @@ SQL_PARSE_DATE = (
     "WHEN regexp_full_match(report_date, '[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}') "
     "THEN CAST(try_strptime(report_date, '%Y/%m/%d') AS DATE) END")
 
-# Conformed series rows.
+# Conformed series rows.  Arrival instants are returned as plain UTC
+# timestamps, as Spark returns them with a UTC session time zone.
 SQL_SERIES = f"""
 SELECT {SQL_PARSE_DATE} AS obs_date, country_region, province_state, confirmed, deaths,
        recovered, active, CAST(NULL AS BIGINT) AS new_cases, who_region, lat, lon AS long,
-       ingested_at
+       CAST(ingested_at AS TIMESTAMP) AS ingested_at
 FROM case_reports"""
 
 # The current series: one row per place and day, latest restatement winning.
@@ -60,13 +61,15 @@ def sql_outcome_ratio(num: str, den: str) -> str:
 
 # Reports per country and UTC arrival hour, with distinct places.
 SQL_ARRIVALS_HOURLY = """
-SELECT country_region, date_trunc('hour', ingested_at) AS window_start, count(*) AS n_reports,
+SELECT country_region, date_trunc('hour', CAST(ingested_at AS TIMESTAMP)) AS window_start,
+       count(*) AS n_reports,
        count(DISTINCT coalesce(province_state, chr(0) || 'null')) AS n_places
 FROM case_reports GROUP BY ALL"""
 
 # Reports arriving more than seven full days after the described day ends.
 SQL_LATE_ALERTS = f"""
-SELECT country_region, province_state, obs_date, ingested_at, confirmed,
+SELECT country_region, province_state, obs_date, CAST(ingested_at AS TIMESTAMP) AS ingested_at,
+       confirmed,
        (epoch_us(ingested_at) - (CAST(epoch(obs_date) AS BIGINT) + 86400) * 1000000)
          / 86400000000.0 AS lag_days
 FROM (SELECT *, {SQL_PARSE_DATE} AS obs_date FROM case_reports) s
