@@ -6,12 +6,15 @@ independently so tests can compare the two over the same tables.
 
 from __future__ import annotations
 
-# Day named by report_date in either accepted layout, else NULL.
-SQL_PARSE_DATE = (
-    "CASE WHEN regexp_full_match(report_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
-    "THEN CAST(try_strptime(report_date, '%Y-%m-%d') AS DATE) "
-    "WHEN regexp_full_match(report_date, '[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}') "
-    "THEN CAST(try_strptime(report_date, '%Y/%m/%d') AS DATE) END")
+def sql_parse_date(text: str) -> str:
+    """Day named by ``text`` in either accepted layout, else NULL."""
+    return (f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({text}, '%Y-%m-%d') AS DATE) "
+            f"WHEN regexp_full_match({text}, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}') "
+            f"THEN CAST(try_strptime({text}, '%Y/%m/%d') AS DATE) END")
+
+
+SQL_PARSE_DATE = sql_parse_date("report_date")
 
 # Conformed series rows.  Arrival instants are returned as plain UTC
 # timestamps, as Spark returns them with a UTC session time zone.
