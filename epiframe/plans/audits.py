@@ -117,3 +117,40 @@ APPROX_PLACES_PER_COUNTRY_SQL = """
 SELECT country_region, count(DISTINCT coalesce(province_state, chr(0) || 'null'))
        AS places_approx
 FROM case_reports GROUP BY country_region"""
+
+
+# Columns of the surveillance tables, in stored order, with their floating
+# columns marked (NaN counts as missing there).
+_TABLE_COLUMNS = {
+    "case_reports": ["province_state", "country_region", "lat*", "lon*", "report_date",
+                     "confirmed", "deaths", "recovered", "active", "who_region", "ingested_at"],
+    "report_lines": ["line_id", "file_name", "line_no", "line"],
+    "population_snapshot": ["country_region", "continent", "population", "total_cases",
+                            "new_cases", "total_deaths", "new_deaths", "total_recovered",
+                            "new_recovered", "active_cases", "serious_critical",
+                            "tot_cases_1m_pop*", "deaths_1m_pop*", "total_tests",
+                            "tests_1m_pop*", "who_region"],
+    "case_snapshot": ["country_region", "confirmed", "deaths", "recovered", "active",
+                      "new_cases", "new_deaths", "new_recovered", "deaths_per_100_cases*",
+                      "recovered_per_100_cases*", "deaths_per_100_recovered*",
+                      "confirmed_last_week", "week_change", "week_pct_increase*", "who_region"],
+    "world_daily": ["obs_date", "confirmed", "deaths", "recovered", "active", "new_cases",
+                    "new_deaths", "new_recovered", "deaths_per_100_cases*",
+                    "recovered_per_100_cases*", "deaths_per_100_recovered*", "n_countries"],
+}
+
+
+def _column_presence_sql() -> str:
+    parts = []
+    for table, cols in _TABLE_COLUMNS.items():
+        for c in cols:
+            name = c.rstrip("*")
+            missing = f"{name} IS NULL" + (f" OR isnan({name})" if c.endswith("*") else "")
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS n_rows, "
+                f"count(*) FILTER (WHERE {missing}) AS n_null, "
+                f"count(*) FILTER (WHERE {missing}) < count(*) AS present FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_PRESENCE_SQL = _column_presence_sql()
