@@ -23,9 +23,9 @@ def clean_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.clean_header_names(_lines(spark, data_dir))
 
 
-CLEAN_COLUMN_NAMES_SQL = """
+CLEAN_COLUMN_NAMES_SQL = r"""
 WITH h AS (
-  SELECT string_split(regexp_replace(regexp_replace(line, '^\ufeff', ''), '\r$', ''), ',')
+  SELECT string_split(regexp_replace(regexp_replace(line, '^\x{feff}', ''), '\r$', ''), ',')
          AS f
   FROM report_lines WHERE line_no = 1),
 e AS (SELECT DISTINCT CAST(generate_subscripts(f, 1) AS INTEGER) AS position,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from epiframe.operators import metrics as metric_ops
 from epiframe.operators import trends as trend_ops
-from epiframe.plans import charts, reports, snapshots, trends
+from epiframe.plans import charts, reports, trends
 from epiframe.session import work_path
 from epiframe.sources.files import write_csv_export
 from epiframe.sources.tables import query_scan, read_table
