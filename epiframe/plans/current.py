@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiframe.functions.arith import percent_difference
 from epiframe.operators import carry, metrics
 from epiframe.operators import series as ops
 from epiframe.plans.trends import series
@@ -334,3 +335,36 @@ def _series_epi_sql() -> str:
 
 
 SERIES_EPIDEMIOLOGY_TABLE_SQL = _series_epi_sql()
+
+
+def series_snapshot_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series' own latest snapshot beside the case snapshot, per country.
+
+    For names spelled identically in both: confirmed and deaths from each,
+    and the percent gap of the series figure against the case snapshot's
+    (NULL when the snapshot's figure is not positive).  A large gap points at
+    missing places, late restatements or a snapshot taken on another day.
+    """
+    snap = latest_snapshot(spark, data_dir).select(
+        "country_region", F.col("confirmed").alias("series_confirmed"),
+        F.col("deaths").alias("series_deaths"))
+    cases = read_table(spark, data_dir, "case_snapshot").select(
+        "country_region", F.col("confirmed").alias("snapshot_confirmed"),
+        F.col("deaths").alias("snapshot_deaths"))
+    j = snap.join(cases, "country_region")
+    return j.select("country_region", "series_confirmed", "snapshot_confirmed",
+                    "series_deaths", "snapshot_deaths",
+                    percent_difference("series_confirmed", "snapshot_confirmed")
+                    .alias("pct_diff_confirmed"),
+                    percent_difference("series_deaths", "snapshot_deaths")
+                    .alias("pct_diff_deaths"))
+
+
+SERIES_SNAPSHOT_AGREEMENT_SQL = f"""
+SELECT s.country_region, s.confirmed AS series_confirmed, c.confirmed AS snapshot_confirmed,
+       s.deaths AS series_deaths, c.deaths AS snapshot_deaths,
+       CASE WHEN s.confirmed IS NOT NULL AND c.confirmed > 0
+            THEN (s.confirmed::DOUBLE / c.confirmed - 1) * 100 END AS pct_diff_confirmed,
+       CASE WHEN s.deaths IS NOT NULL AND c.deaths > 0
+            THEN (s.deaths::DOUBLE / c.deaths - 1) * 100 END AS pct_diff_deaths
+FROM ({LATEST_SNAPSHOT_SQL}) s JOIN case_snapshot c ON s.country_region = c.country_region"""
