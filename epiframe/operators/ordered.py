@@ -96,8 +96,11 @@ def ordered_changes(df: DataFrame, group: Sequence[str], order: Sequence[str],
                     _BUCKET, F.lit(True).alias(_HALO)))
 
     # 3. One window per (group, day) bucket with its halo in front.
-    both = (base.withColumn(_HALO, F.lit(False))
-            .unionByName(halo.repartition(n, *group, _BUCKET)))
+    # The halo goes first: the left side of a union keeps aliases that fix
+    # the output attributes, and keeping the base off that side lets both
+    # uses of the base plan the same exchange, which is then shared.
+    both = (halo.repartition(n, *group, _BUCKET)
+            .unionByName(base.withColumn(_HALO, F.lit(False))))
     out = _windowed(both, [*group, _BUCKET], order, changes, means, width, between, position)
     return out.where(~F.col(_HALO)).drop(_HALO, _BUCKET)
 
