@@ -7,11 +7,12 @@ from epiframe.functions.arith import (
     rounded_ratio,
 )
 from epiframe.functions.dates import date_layout, parse_report_date
-from epiframe.functions.names import clean_name, clean_name_column
+from epiframe.functions.names import clean_name, clean_name_column, country_key
 
 __all__ = [
     "clean_name",
     "clean_name_column",
+    "country_key",
     "date_layout",
     "outcome_ratio",
     "parse_report_date",

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiframe.functions.dates import date_layout, hours_after_day_end, parse_report_date
+from epiframe.functions.names import country_key
 from epiframe.operators.series import winner_struct
 
 
@@ -35,6 +36,42 @@ def unmatched_country_names(reports: DataFrame, population: DataFrame,
     return out.where(~(F.col("in_series") & F.col("in_population") & F.col("in_case")))
 
 
+def country_name_aliases(reports: DataFrame, population: DataFrame,
+                         cases: DataFrame) -> DataFrame:
+    """Every country name of the three sources with its matching key.
+
+    Names sharing a key (see ``country_key``) are spellings of one country.
+    The canonical spelling of a key is the case snapshot's, which the series
+    also uses, else the population snapshot's, else the series'; the smallest
+    name breaks a tie within one source.  ``key_sources`` counts the sources
+    in which some spelling of the key occurs, so a name with ``key_sources``
+    of 3 joins all three sources through its key even where its own spelling
+    does not.  The series is reduced to its distinct names before any join.
+    """
+    s = reports.groupBy("country_region").agg(F.count(F.lit(1)).alias("series_rows"))
+    p = population.select("country_region", F.lit(True).alias("in_population")).distinct()
+    c = cases.select("country_region", F.lit(True).alias("in_case")).distinct()
+    j = s.join(p, "country_region", "full").join(c, "country_region", "full")
+    names = j.select("country_region",
+                     country_key("country_region").alias("name_key"),
+                     F.col("series_rows").isNotNull().alias("in_series"),
+                     F.coalesce("in_population", F.lit(False)).alias("in_population"),
+                     F.coalesce("in_case", F.lit(False)).alias("in_case"),
+                     F.coalesce("series_rows", F.lit(0)).cast("long").alias("series_rows"))
+    by_key = Window.partitionBy("name_key")
+    preference = (F.when(F.col("in_case"), F.lit(0)).when(F.col("in_population"), F.lit(1))
+                  .otherwise(F.lit(2)))
+    canonical = F.min(F.struct(preference.alias("p"), F.col("country_region").alias("n")))
+    present = [F.max(F.col(f).cast("int")).over(by_key)
+               for f in ("in_series", "in_population", "in_case")]
+    return names.select(
+        "country_region", "name_key",
+        canonical.over(by_key)["n"].alias("canonical_name"),
+        F.count(F.lit(1)).over(by_key).alias("n_spellings"),
+        "in_series", "in_population", "in_case", "series_rows",
+        (present[0] + present[1] + present[2]).alias("key_sources"))
+
+
 def duplicate_reports(reports: DataFrame) -> DataFrame:
     """Distinct rows that occur more than once, with their number of copies."""
     cols = reports.columns

@@ -43,6 +43,29 @@ def weekly_change(totals: DataFrame) -> DataFrame:
                      .alias("week_pct_increase"))
 
 
+def carried_weekly_change(totals: DataFrame) -> DataFrame:
+    """Per country and day D: the carried total of D - 7 and the change since.
+
+    Where D - 7 is missing from a country's days, its total comes from the
+    latest day before it (``last_week_date``), as ``latest_snapshot`` carries
+    totals; before the country's first day the carried total is 0.  The
+    frame is unbounded only in the past of one country's own days, which the
+    calendar bounds.
+    """
+    frame = (Window.partitionBy("country_region").orderBy(F.unix_date("obs_date"))
+             .rangeBetween(Window.unboundedPreceding, -7))
+    last_week_date = F.max("obs_date").over(frame)
+    carried = (F.when(last_week_date.isNull(), F.lit(0).cast("long"))
+               .otherwise(F.last("confirmed").over(frame)))
+    lw = totals.select("country_region", "obs_date", "confirmed",
+                       last_week_date.alias("last_week_date"),
+                       carried.alias("confirmed_last_week"))
+    change = F.col("confirmed") - F.col("confirmed_last_week")
+    return lw.select("*", change.alias("week_change"),
+                     week_pct_increase(change, F.col("confirmed_last_week"))
+                     .alias("week_pct_increase"))
+
+
 def outcome_ratios(totals: DataFrame) -> DataFrame:
     """Deaths and recoveries per 100 cases and deaths per 100 recovered."""
     return totals.select("country_region", "obs_date", "confirmed", "deaths", "recovered",

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.functions.arith import percent_difference, rounded_ratio
+from epiframe.functions.names import country_key
 
 EPI_TABLE_COLUMNS = ["country_region", "population", "confirmed", "deaths", "recovered",
                      "new_cases", "total_tests", "continent", "new_cases_per_100k",
@@ -131,3 +132,30 @@ def snapshot_agreement(population: DataFrame, cases: DataFrame) -> DataFrame:
     return j.select("country_region", "total_cases", "confirmed", "total_deaths", "deaths",
                     percent_difference("total_cases", "confirmed").alias("pct_diff_cases"),
                     percent_difference("total_deaths", "deaths").alias("pct_diff_deaths"))
+
+
+def aliased_snapshot_agreement(population: DataFrame, cases: DataFrame) -> DataFrame:
+    """Both snapshots' counts per country-name key, spelling differences folded.
+
+    Each snapshot is first reduced to one row per key (counts summed over the
+    key's spellings, which are almost always one), so the join emits one row
+    per key found in both, never a pair per spelling.
+    """
+    key = country_key("country_region").alias("name_key")
+    p = population.groupBy(key).agg(
+        F.min("country_region").alias("population_name"),
+        F.count(F.lit(1)).alias("n_population_names"),
+        F.sum("total_cases").alias("total_cases"),
+        F.sum("total_deaths").alias("total_deaths"))
+    c = cases.groupBy(key).agg(
+        F.min("country_region").alias("case_name"),
+        F.count(F.lit(1)).alias("n_case_names"),
+        F.sum("confirmed").alias("confirmed"),
+        F.sum("deaths").alias("deaths"))
+    j = p.join(c, "name_key")
+    return j.select("name_key", "population_name", "case_name",
+                    (F.col("population_name") == F.col("case_name")).alias("same_spelling"),
+                    "n_population_names", "n_case_names",
+                    "total_cases", "confirmed", "total_deaths", "deaths",
+                    percent_difference("total_cases", "confirmed").alias("pct_diff_cases"),
+                    percent_difference("total_deaths", "deaths").alias("pct_diff_deaths"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epiframe.operators import audits
 from epiframe.operators.conform import conform_series
 from epiframe.sources.tables import SURVEILLANCE_TABLES, read_table
-from epiframe.sql_text import SQL_PARSE_DATE, SQL_SERIES
+from epiframe.sql_text import SQL_PARSE_DATE, SQL_SERIES, sql_country_key
 
 
 def _reports(spark, data_dir):
@@ -49,6 +49,33 @@ WHERE NOT (s.n IS NOT NULL
            AND n.country_region IN (SELECT country_region FROM case_snapshot))"""
 
 
+def country_name_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country name of the three sources with its key and canonical spelling."""
+    return audits.country_name_aliases(_reports(spark, data_dir),
+                                       read_table(spark, data_dir, "population_snapshot"),
+                                       read_table(spark, data_dir, "case_snapshot"))
+
+
+COUNTRY_NAME_ALIASES_SQL = f"""
+WITH s AS (SELECT country_region, count(*) AS n FROM case_reports GROUP BY country_region),
+n AS (SELECT country_region FROM s UNION SELECT country_region FROM population_snapshot
+      UNION SELECT country_region FROM case_snapshot),
+f AS (SELECT n.country_region, {sql_country_key('n.country_region')} AS name_key,
+             s.n IS NOT NULL AS in_series,
+             n.country_region IN (SELECT country_region FROM population_snapshot) AS in_population,
+             n.country_region IN (SELECT country_region FROM case_snapshot) AS in_case,
+             coalesce(s.n, 0) AS series_rows
+      FROM n LEFT JOIN s ON n.country_region = s.country_region),
+k AS (SELECT name_key, count(*) AS n_spellings,
+             max(in_series::INT) + max(in_population::INT) + max(in_case::INT) AS key_sources,
+             arg_min(country_region, (CASE WHEN in_case THEN 0 WHEN in_population THEN 1
+                                           ELSE 2 END, country_region)) AS canonical_name
+      FROM f GROUP BY name_key)
+SELECT f.country_region, f.name_key, k.canonical_name, k.n_spellings, f.in_series,
+       f.in_population, f.in_case, f.series_rows, k.key_sources
+FROM f JOIN k USING (name_key)"""
+
+
 def duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case-report rows occurring more than once, with their copy count."""
     return audits.duplicate_reports(_reports(spark, data_dir))

@@ -81,6 +81,27 @@ FROM ({SQL_TOTALS}) t LEFT JOIN ({SQL_TOTALS}) p
   ON t.country_region = p.country_region AND p.obs_date = t.obs_date - INTERVAL 7 DAY"""
 
 
+def weekly_change_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly change that carries the last total when the day a week back is missing."""
+    return carry.carried_weekly_change(totals(spark, data_dir))
+
+
+WEEKLY_CHANGE_CALENDAR_GAPS_SQL = f"""
+WITH t AS ({SQL_TOTALS}),
+p AS (SELECT t.country_region, t.obs_date, max(p.obs_date) AS last_week_date,
+             arg_max_null(p.confirmed, p.obs_date) AS carried
+      FROM t LEFT JOIN t p
+        ON t.country_region = p.country_region AND p.obs_date <= t.obs_date - INTERVAL 7 DAY
+      GROUP BY t.country_region, t.obs_date)
+SELECT t.country_region, t.obs_date, t.confirmed, CAST(p.last_week_date AS DATE) AS last_week_date,
+       CASE WHEN p.last_week_date IS NULL THEN 0 ELSE p.carried END AS confirmed_last_week,
+       t.confirmed - (CASE WHEN p.last_week_date IS NULL THEN 0 ELSE p.carried END) AS week_change,
+       CASE WHEN t.confirmed IS NULL OR p.last_week_date IS NOT NULL AND p.carried IS NULL THEN NULL
+            WHEN p.last_week_date IS NULL OR p.carried = 0 THEN 0.0
+            ELSE {sql_r2('t.confirmed - p.carried', 'p.carried', 100)} END AS week_pct_increase
+FROM t JOIN p USING (country_region, obs_date)"""
+
+
 def place_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily new cases, deaths and recoveries per place."""
     return ops.place_daily_changes(current(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epiframe.functions.arith import MAX_SMALL_DIGITS, per_million
 from epiframe.operators import checks, conform, metrics
 from epiframe.sources.tables import read_table
-from epiframe.sql_text import sql_outcome_ratio, sql_r2
+from epiframe.sql_text import sql_country_key, sql_outcome_ratio, sql_r2
 
 
 def _population(spark, data_dir):
@@ -138,6 +138,30 @@ SELECT p.country_region, p.total_cases, c.confirmed, p.total_deaths, c.deaths,
 FROM population_snapshot p JOIN case_snapshot c ON p.country_region = c.country_region"""
 
 
+def aliased_snapshot_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both snapshots' counts per country-name key, so spelling variants still compare."""
+    return metrics.aliased_snapshot_agreement(_population(spark, data_dir),
+                                              _cases(spark, data_dir))
+
+
+ALIASED_SNAPSHOT_AGREEMENT_SQL = f"""
+WITH p AS (SELECT {sql_country_key('country_region')} AS name_key,
+                  min(country_region) AS population_name, count(*) AS n_population_names,
+                  sum(total_cases)::BIGINT AS total_cases, sum(total_deaths)::BIGINT AS total_deaths
+           FROM population_snapshot GROUP BY 1),
+c AS (SELECT {sql_country_key('country_region')} AS name_key,
+             min(country_region) AS case_name, count(*) AS n_case_names,
+             sum(confirmed)::BIGINT AS confirmed, sum(deaths)::BIGINT AS deaths
+      FROM case_snapshot GROUP BY 1)
+SELECT name_key, population_name, case_name, population_name = case_name AS same_spelling,
+       n_population_names, n_case_names, total_cases, confirmed, total_deaths, deaths,
+  CASE WHEN total_cases IS NOT NULL AND confirmed > 0
+       THEN (total_cases::DOUBLE / confirmed - 1) * 100 END AS pct_diff_cases,
+  CASE WHEN total_deaths IS NOT NULL AND deaths > 0
+       THEN (total_deaths::DOUBLE / deaths - 1) * 100 END AS pct_diff_deaths
+FROM p JOIN c USING (name_key)"""
+
+
 def per_million_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases, deaths and tests per million people per population-snapshot row."""
     p = _population(spark, data_dir)

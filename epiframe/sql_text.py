@@ -79,3 +79,9 @@ FROM (SELECT *, {SQL_PARSE_DATE} AS obs_date FROM case_reports) s
 WHERE obs_date IS NOT NULL
   AND (epoch_us(ingested_at) - (CAST(epoch(obs_date) AS BIGINT) + 86400) * 1000000)
       > 7 * 86400000000"""
+
+
+def sql_country_key(name: str) -> str:
+    """Country-name key: lower case, single spaces, no leading 'the ', no trailing '*'."""
+    spaced = f"trim(regexp_replace(lower({name}), '\\s+', ' ', 'g'))"
+    return f"trim(regexp_replace(regexp_replace({spaced}, '^the ', ''), '\\*+$', ''))"
