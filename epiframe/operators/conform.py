@@ -97,19 +97,27 @@ def coerce(col: Column, source_type: T.DataType, target: str) -> Column:
     return col.try_cast(target)
 
 
-def pick_column(df: DataFrame, candidates: Sequence[str], target: str = "long") -> Column:
-    """The first existing candidate cast to ``target``, or a typed NULL column."""
-    name = find_column(df, candidates)
+def pick_column(df: DataFrame, candidates: Sequence[str], target: str = "long",
+                fields: dict[str, T.DataType] | None = None) -> Column:
+    """The first existing candidate cast to ``target``, or a typed NULL column.
+
+    ``fields`` (name to type of ``df``'s columns) saves a schema lookup when
+    many columns are picked from one frame.
+    """
+    if fields is None:
+        fields = {f.name: f.dataType for f in df.schema.fields}
+    name = next((c for c in candidates if c in fields), None)
     if name is None:
         return F.lit(None).cast(target)
-    return coerce(F.col(f"`{name}`"), df.schema[name].dataType, target)
+    return coerce(F.col(f"`{name}`"), fields[name], target)
 
 
 def conform(df: DataFrame, aliases: dict[str, tuple[str, ...]],
             types: dict[str, str], keep_rest: bool = False) -> DataFrame:
     """Map ``df`` onto canonical columns in one projection."""
     cleaned = clean_column_names(df)
-    outputs = [pick_column(cleaned, cands, types.get(name, "long")).alias(name)
+    fields = {f.name: f.dataType for f in cleaned.schema.fields}
+    outputs = [pick_column(cleaned, cands, types.get(name, "long"), fields).alias(name)
                for name, cands in aliases.items()]
     if keep_rest:
         rest = [F.col(f"`{c}`") for c in cleaned.columns if c not in aliases]
@@ -168,11 +176,11 @@ def coalesce_aliases(df: DataFrame, aliases: dict[str, tuple[str, ...]] = TREND_
     types = types or {"obs_date": "date", "country_region": "string",
                       "province_state": "string"}
     cleaned = clean_column_names(df)
+    fields = {f.name: f.dataType for f in cleaned.schema.fields}
     outputs = []
     for name, cands in aliases.items():
         target = types.get(name, "long")
-        present = [coerce(F.col(f"`{c}`"), cleaned.schema[c].dataType, target)
-                   for c in cands if c in cleaned.columns]
+        present = [coerce(F.col(f"`{c}`"), fields[c], target) for c in cands if c in fields]
         value = F.coalesce(*present) if present else F.lit(None).cast(target)
         outputs.append(value.alias(name))
     return cleaned.select(*outputs)

@@ -90,9 +90,14 @@ def ordered_changes(df: DataFrame, group: Sequence[str], order: Sequence[str],
         .alias("_rows"),
         F.lead(F.struct(F.col(_BUCKET).alias("b"))).over(over_tails).alias("_next"))
     starts_next = F.col("_next").isNotNull() & ~F.col("_next.b").eqNullSafe(F.col(_BUCKET))
+    # Group columns are re-aliased: a union keeps every alias in its first
+    # child that produces one of that child's output columns, so passing them
+    # through would pin an alias deep in the tails plan and make its exchange
+    # differ from the base's, which would then be computed twice.
     halo = (gathered.where(starts_next)
             .select(*group, F.col("_next.b").alias(_BUCKET), F.explode("_rows").alias("_r"))
-            .select(*[F.col(c) if c in group else F.col(f"_r.{c}").alias(c) for c in cols],
+            .select(*[F.col(c).alias(c) if c in group else F.col(f"_r.{c}").alias(c)
+                      for c in cols],
                     _BUCKET, F.lit(True).alias(_HALO)))
 
     # 3. One window per (group, day) bucket with its halo in front.

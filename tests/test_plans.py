@@ -66,6 +66,17 @@ def test_trend_windows_are_split_by_day(spark, small):
     assert specs and all("_bucket" in b for a, b in specs if "country_region" in a)
 
 
+@pytest.mark.parametrize("query", [trends.daily_trends, trends.enriched_series])
+def test_day_split_shuffles_the_series_once(spark, small, query):
+    # The tails and the final windows read the same (country, day) exchange;
+    # the final adaptive plan reuses it instead of scanning the series again.
+    df = query(spark, small)
+    df.collect()
+    text = plan(df)
+    assert "isFinalPlan=true" in text
+    assert "ReusedExchange" in text
+
+
 def test_csv_parsing_needs_no_shuffle(spark, small):
     text = plan(exports.csv_lenient_load(spark, small))
     assert "Exchange" not in text
