@@ -129,9 +129,19 @@ def run_late_alerts(stream: DataFrame, sink_path: str, checkpoint: str,
     return _finish(writer.start(), wait and available_now)
 
 
+def table_stream_path(data_dir: str, name: str) -> str:
+    """Path that streams table ``name`` whether it is one file or a folder of parts.
+
+    Spark's file stream source needs a folder unless its path is a glob, so
+    the table name is written as a glob with one alternative: it matches the
+    single file, or the folder whose part files are then streamed.
+    """
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def _reports_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = read_table(spark, data_dir, "case_reports").schema
-    return report_stream(spark, data_dir, schema, file_glob="case_reports.parquet")
+    return report_stream(spark, table_stream_path(data_dir, "case_reports"), schema)
 
 
 def series_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

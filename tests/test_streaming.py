@@ -83,3 +83,22 @@ def test_late_alerts_restart_without_repeats(spark, data_root):
     want = ingest.late_reports(reports)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_table_streams_as_file_or_folder(spark, data_root, tmp_path):
+    # The same table stored as one Parquet file and as a folder of part files.
+    single = os.path.join(data_root, "sf0.001")
+    folder = tmp_path / "data"
+    spark.read.parquet(os.path.join(single, "case_reports.parquet")).repartition(3) \
+        .write.parquet(str(folder / "case_reports.parquet"))
+    expected = spark.read.parquet(os.path.join(single, "case_reports.parquet")).count()
+    for data_dir in (single, str(folder)):
+        schema = spark.read.parquet(os.path.join(data_dir, "case_reports.parquet")).schema
+        counts = []
+        query = (ingest.report_stream(spark, ingest.table_stream_path(data_dir, "case_reports"),
+                                      schema)
+                 .writeStream.foreachBatch(lambda batch, _: counts.append(batch.count()))
+                 .option("checkpointLocation", str(tmp_path / f"ck{len(data_dir)}"))
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert sum(counts) == expected
