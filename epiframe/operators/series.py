@@ -13,6 +13,8 @@ so a window partition holds at most one row per calendar day.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,18 +33,21 @@ def winner_struct(order: list[str] = WINNER_ORDER) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
-def current_series(series: DataFrame) -> DataFrame:
+def current_series(series: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per place and parsed day; the latest restatement wins.
 
     ``series`` is a conformed series (see ``conform_series``); undated rows
-    are left out.  Input order and batching do not matter.
+    are left out.  Input order and batching do not matter.  ``carried``
+    names columns that are functions of the day (a month partition column)
+    to keep as grouping columns, so filters on them still reach the scan.
     """
     dated = series.where(F.col("obs_date").isNotNull())
-    won = (dated.groupBy("country_region", "province_state", "obs_date")
+    won = (dated.groupBy("country_region", "province_state", "obs_date", *carried)
            .agg(F.max(winner_struct()).alias("w")))
-    return won.select("country_region", "province_state", "obs_date",
+    return won.select("country_region", "province_state", "obs_date", *carried,
                       *[F.col(f"w.{c}").alias(c) for c in WINNER_ORDER[1:]],
-                      F.col("w.ingested_at").alias("ingested_at")).select(*CURRENT_COLUMNS)
+                      F.col("w.ingested_at").alias("ingested_at")
+                      ).select(*CURRENT_COLUMNS, *carried)
 
 
 def country_day_totals(current: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def series_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -
     """Merge the case reports into a keyed series table and return its rows."""
     path = path or work_path(spark, "series_table")
     series_table.upsert_series(spark, series(spark, data_dir), path)
-    return spark.read.parquet(path).select(*CURRENT_COLUMNS)
+    return series_table.read_series_table(spark, path).select(*CURRENT_COLUMNS)
 
 
 SERIES_UPSERT_SQL = SQL_CURRENT

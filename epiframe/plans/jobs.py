@@ -57,7 +57,7 @@ def summary_metrics_job(spark: SparkSession, data_dir: str,
     write_csv_export(charts.mortality_chart(m), f"{out}/mortality")
     write_csv_export(charts.agreement_chart(m), f"{out}/source_agreement")
     enriched_path = f"{out}/enriched_series"
-    trend_ops.enriched_series(trends.series(spark, data_dir)).write.mode("overwrite") \
+    trend_ops.enriched_series(trends.series(spark, data_dir)).write.mode("errorifexists") \
         .parquet(enriched_path)
     leaders = (m.orderBy(F.col("confirmed_final").desc_nulls_last(),
                          F.col("country_region").asc_nulls_first())
@@ -104,7 +104,7 @@ def sql_reports_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     parts = []
     for name, df in built.items():
         df = df.persist()
-        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        df.write.mode("errorifexists").parquet(f"{out}/{name}")
         cols = [c for c in df.columns if c != "rank"]
         parts.append(df.select(
             F.lit(name).alias("report"), F.col("rank").cast("int").alias("rank"),

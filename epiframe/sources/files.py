@@ -23,13 +23,14 @@ CSV_EXPORT_OPTIONS = {
 
 
 def write_csv_export(df: DataFrame, path: str, single_file: bool = True) -> str:
-    """Overwrite ``path`` with ``df`` as CSV with a header and NA for NULL.
+    """Write ``df`` to the new folder ``path`` as CSV with a header and NA for NULL.
 
-    ``single_file`` writes one part file, for exports whose size is bounded
-    (reports and chart datasets); large outputs should leave it off.
+    An existing ``path`` is an error, never replaced.  ``single_file`` writes
+    one part file, for exports whose size is bounded (reports and chart
+    datasets); large outputs should leave it off.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_EXPORT_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_EXPORT_OPTIONS).csv(path)
     return path
 
 
@@ -46,18 +47,20 @@ def append_table(df: DataFrame, path: str) -> str:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str,
-                      cluster_by: Sequence[str] = ()) -> str:
-    """Write ``df`` partitioned by ``partition_col``, replacing only the
-    partitions present in ``df`` (dynamic partition overwrite).
-
-    Rows are first range-partitioned by the partition column and then
-    ``cluster_by``: each task writes a contiguous key range, so it touches
-    one or two partition folders instead of all of them, while a large
-    partition value is still spread over several tasks.
+                      cluster_by: Sequence[str] = (), mode: str = "errorifexists") -> str:
+    """Write ``df`` partitioned by ``partition_col``.
+
+    ``mode`` is ``errorifexists`` (a new table) or ``append`` (new files
+    beside the existing ones); existing files are never replaced.  Rows are
+    first range-partitioned by the partition column and then ``cluster_by``:
+    each task writes a contiguous key range, so it touches one or two
+    partition folders instead of all of them, while a large partition value
+    is still spread over several tasks.
     """
+    if mode not in ("errorifexists", "append"):
+        raise ValueError(f"unsupported write mode {mode!r}")
     clustered = df.repartitionByRange(partition_col, *cluster_by)
-    (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    clustered.write.mode(mode).partitionBy(partition_col).parquet(path)
     return path
 
 

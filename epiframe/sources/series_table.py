@@ -1,11 +1,13 @@
 """A keyed series table on Parquet, partitioned by month of observation.
 
-Merging a batch of reports touches only the months the batch covers: the
-existing rows of those months are read (partition pruning), combined with
-the batch under the current-series winner rule, and written back with a
-dynamic partition overwrite.  The winner rule is a deterministic maximum,
-so merging batches in any order, or merging the same batch twice, leaves
-the same table.
+The table is append-only.  Merging a batch appends the batch's own winners
+(one row per place and day) to the months the batch covers; reading resolves
+every place and day to the winner over all appended versions with the
+current-series rule.  The rule is a deterministic maximum, so merging
+batches in any order, or merging one batch twice (a micro-batch replayed
+after a failure), reads back as the same table, and no file is ever
+rewritten or removed.  Older versions of restated days stay on disk until
+the table is compacted into a new path (``compact_series_table``).
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.operators.series import CURRENT_COLUMNS, current_series
-from epiframe.session import checkpoint_dir
 from epiframe.sources.files import write_partitioned
 
 MONTH = "obs_month"
@@ -27,32 +28,38 @@ def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH, F.trunc("obs_date", "month"))
 
 
-def read_series_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table's rows, or None when nothing has been written yet."""
+def read_versions(spark: SparkSession, path: str) -> DataFrame | None:
+    """Every appended version, or None when nothing has been written yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
 
 
+def read_series_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table's current rows, one per place and day, with their month.
+
+    A filter on ``obs_month`` still prunes partitions: the month is kept as
+    a grouping column of the resolution, so the filter reaches the scan.
+    """
+    versions = read_versions(spark, path)
+    if versions is None:
+        return None
+    return current_series(versions.select(*CURRENT_COLUMNS, MONTH), carried=(MONTH,))
+
+
 def upsert_series(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Merge conformed series rows into the keyed table at ``path``.
 
-    Only dated rows enter.  The months a batch touches are few (bounded by
-    the calendar), so they are fetched to prune the existing table's scan.
-    The merged months are checkpointed to the shared checkpoint folder
-    before the table's files for those months are replaced.
+    Only dated rows enter.  The batch is reduced to its own winners first,
+    so a batch that restates a day many times appends one row for it.
     """
-    checkpoint_dir(spark)
-    incoming = with_month(current_series(batch))
-    months = [r[0] for r in incoming.select(MONTH).distinct().collect()]
-    if not months:
-        return
-    existing = read_series_table(spark, path)
-    if existing is not None:
-        touched = existing.where(F.col(MONTH).isin(months)).select(*CURRENT_COLUMNS)
-        merged = with_month(current_series(touched.unionByName(incoming.drop(MONTH))))
-    else:
-        merged = incoming
-    merged = merged.checkpoint(eager=True)
-    write_partitioned(merged, path, MONTH, CLUSTER)
+    write_partitioned(with_month(current_series(batch)), path, MONTH, CLUSTER, mode="append")
+
+
+def compact_series_table(spark: SparkSession, path: str, new_path: str) -> str:
+    """Write the table's current rows, one version per key, to ``new_path``."""
+    current = read_series_table(spark, path)
+    if current is None:
+        raise ValueError(f"no series table at {path}")
+    return write_partitioned(current, new_path, MONTH, CLUSTER)

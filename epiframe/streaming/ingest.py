@@ -7,8 +7,9 @@ a checkpoint folder, so stopping and restarting continues where it left off:
   table (``epiframe.sources.series_table``).  The merge is a deterministic
   maximum, so a micro-batch replayed after a failure changes nothing.
 * ``run_arrival_counts`` keeps a stateful count per (country, arrival hour,
-  place) in the streaming state store and upserts updated counts into a
-  month-partitioned table; counts only grow, so the table keeps the largest.
+  place) in the streaming state store and appends the updated counts of each
+  micro-batch to a month-partitioned table; counts only grow, so readers take
+  the largest version of each key (``hourly_arrivals``).
 * ``run_late_alerts`` filters late reports into a Parquet file sink, whose
   commit log makes its output exactly-once across restarts.
 
@@ -77,25 +78,18 @@ def arrival_counts(stream: DataFrame) -> DataFrame:
 
 def run_arrival_counts(stream: DataFrame, table_path: str, checkpoint: str,
                        available_now: bool = True, wait: bool = True) -> StreamingQuery:
-    """Maintain per-(country, hour, place) arrival counts in a table.
+    """Maintain per-(country, hour, place) arrival counts in an append-only table.
 
     Late rows update their own window, so no watermark drops them; the
-    state grows with the number of (country, hour, place) keys.
+    state grows with the number of (country, hour, place) keys.  A replayed
+    micro-batch appends the same counts again, which the largest-version
+    read ignores.
     """
-    spark = stream.sparkSession
     key = ["country_region", "window_start", "province_state"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # Months touched by one micro-batch are few (bounded by the calendar).
         updates = batch.withColumn("month", F.trunc("window_start", "month"))
-        months = [r[0] for r in updates.select("month").distinct().collect()]
-        if not months:
-            return
-        existing = series_table.read_series_table(spark, table_path)
-        if existing is not None:
-            updates = updates.unionByName(existing.where(F.col("month").isin(months)))
-        merged = updates.groupBy(*key, "month").agg(F.max("n").alias("n")).checkpoint(eager=True)
-        write_partitioned(merged, table_path, "month", key)
+        write_partitioned(updates, table_path, "month", key, mode="append")
 
     writer = (arrival_counts(stream).writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
@@ -103,9 +97,18 @@ def run_arrival_counts(stream: DataFrame, table_path: str, checkpoint: str,
     return _finish(writer.start(), wait and available_now)
 
 
+def latest_counts(counts: DataFrame) -> DataFrame:
+    """The largest (latest) count of each (country, hour, place) key."""
+    return (counts.groupBy("country_region", "window_start", "province_state")
+            .agg(F.max("n").alias("n")))
+
+
 def hourly_arrivals(counts: DataFrame) -> DataFrame:
-    """Reports and distinct places per country and arrival hour."""
-    return counts.groupBy("country_region", "window_start").agg(
+    """Reports and distinct places per country and arrival hour.
+
+    ``counts`` may hold several versions of a key, as the count table does.
+    """
+    return latest_counts(counts).groupBy("country_region", "window_start").agg(
         F.sum("n").cast("long").alias("n_reports"), F.count(F.lit(1)).alias("n_places"))
 
 
@@ -149,7 +152,7 @@ def series_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     table = work_path(spark, "stream_series_table")
     run_series_ingest(_reports_stream(spark, data_dir), table,
                       work_path(spark, "stream_series_checkpoint"))
-    return spark.read.parquet(table).select(*CURRENT_COLUMNS)
+    return series_table.read_series_table(spark, table).select(*CURRENT_COLUMNS)
 
 
 def report_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

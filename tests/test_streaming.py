@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from epiframe.operators.conform import conform_series
 from epiframe.operators.series import CURRENT_COLUMNS, current_series
+from epiframe.sources import series_table
 from epiframe.streaming import ingest
 
 
@@ -46,8 +47,8 @@ def test_series_ingest_restart(spark, data_root):
     _publish(staged, incoming, [2, 3])
     ingest.run_series_ingest(_stream(spark, reports, incoming), table, ckpt)
     ingest.run_series_ingest(_stream(spark, reports, incoming), table, ckpt)
-    got = sorted((tuple(r) for r in spark.read.parquet(table).select(*CURRENT_COLUMNS).collect()),
-                 key=_key)
+    current = series_table.read_series_table(spark, table).select(*CURRENT_COLUMNS)
+    got = sorted((tuple(r) for r in current.collect()), key=_key)
     want = sorted((tuple(r) for r in current_series(conform_series(reports)).collect()), key=_key)
     assert got == want
 

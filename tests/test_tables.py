@@ -33,12 +33,16 @@ def test_upsert_is_order_independent_and_idempotent(spark, data_root):
     path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "table")
     for b in (batches[2], batches[0], batches[1]):
         series_table.upsert_series(spark, b, path)
-    assert _sorted(spark.read.parquet(path)) == expected
+    assert _sorted(series_table.read_series_table(spark, path)) == expected
     series_table.upsert_series(spark, batches[1], path)
-    assert _sorted(spark.read.parquet(path)) == expected
+    assert _sorted(series_table.read_series_table(spark, path)) == expected
+    compact = os.path.join(os.path.dirname(path), "compact")
+    series_table.compact_series_table(spark, path, compact)
+    assert _sorted(spark.read.parquet(compact)) == expected
+    assert spark.read.parquet(compact).count() == len(expected)
 
 
-def test_upsert_rewrites_only_touched_months(spark, data_root):
+def test_upsert_adds_files_only_to_touched_months_and_removes_none(spark, data_root):
     series = conform_series(_reports(spark, data_root))
     path = os.path.join(tempfile.mkdtemp(prefix="months-"), "table")
     series_table.upsert_series(spark, series, path)
@@ -50,6 +54,7 @@ def test_upsert_rewrites_only_touched_months(spark, data_root):
              for d in os.listdir(path) if d.startswith("obs_month=")}
     changed = {d for d in before if before[d] != after[d]}
     assert changed == {"obs_month=2020-03-01"}
+    assert all(set(before[d]) <= set(after[d]) for d in before)
 
 
 def test_csv_export_round_trip(spark):
@@ -119,3 +124,16 @@ def test_bulk_load_csv_appends_and_preview_tolerates_missing(spark):
     assert previews[os.path.join(folder, "absent.csv")] is None
     first = previews[path].collect()
     assert len(first) == 1 and first[0]["Confirmed"] == 555
+
+
+def test_month_filter_prunes_table_partitions(spark, data_root):
+    series = conform_series(_reports(spark, data_root))
+    path = os.path.join(tempfile.mkdtemp(prefix="prune-"), "table")
+    series_table.upsert_series(spark, series, path)
+    march = F.col(series_table.MONTH) == F.lit(dt.date(2020, 3, 1))
+    df = series_table.read_series_table(spark, path).where(march)
+    scan = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines()
+            if "FileScan" in line]
+    assert scan and "= 2020-03-01" in scan[0].split("PartitionFilters")[1].split("]")[0]
+    want = current_series(series).where(F.trunc("obs_date", "month") == F.lit(dt.date(2020, 3, 1)))
+    assert _sorted(df) == _sorted(want)
