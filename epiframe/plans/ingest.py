@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.operators.series import CURRENT_COLUMNS
-from epiframe.plans.current import current
 from epiframe.plans.trends import series
 from epiframe.session import work_path
 from epiframe.sources import series_table
-from epiframe.sources.files import write_partitioned
 from epiframe.sql_text import SQL_CURRENT
 
 
@@ -25,11 +23,17 @@ SERIES_UPSERT_SQL = SQL_CURRENT
 
 def series_partitioned_export(spark: SparkSession, data_dir: str,
                               path: str | None = None) -> DataFrame:
-    """Write the current series partitioned by observation month; read it back."""
+    """Write the current series partitioned by observation month; read it back.
+
+    Exporting newer reports into an existing export adds files only to the
+    months they touch, and the read resolves every place and day to its
+    latest restatement, so those months show the newer values while the
+    other months stay as they were; no file is removed.
+    """
     path = path or work_path(spark, "series_by_month")
-    write_partitioned(series_table.with_month(current(spark, data_dir)), path,
-                      series_table.MONTH, series_table.CLUSTER)
-    return spark.read.parquet(path).select(*CURRENT_COLUMNS, series_table.MONTH)
+    series_table.upsert_series(spark, series(spark, data_dir), path)
+    return series_table.read_series_table(spark, path).select(*CURRENT_COLUMNS,
+                                                              series_table.MONTH)
 
 
 SERIES_PARTITIONED_EXPORT_SQL = (

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epiframe.functions.dates import parse_report_date
 from epiframe.operators.conform import conform_series
 from epiframe.operators.series import CURRENT_COLUMNS, current_series
 from epiframe.sources import files, series_table, tables
@@ -137,3 +138,26 @@ def test_month_filter_prunes_table_partitions(spark, data_root):
     assert scan and "= 2020-03-01" in scan[0].split("PartitionFilters")[1].split("]")[0]
     want = current_series(series).where(F.trunc("obs_date", "month") == F.lit(dt.date(2020, 3, 1)))
     assert _sorted(df) == _sorted(want)
+
+
+def test_export_rewrite_touches_only_its_months(spark, data_root, tmp_path):
+    from epiframe.plans import ingest
+
+    reports = _reports(spark, data_root)
+    day = parse_report_date("report_date")
+    early = reports.where(F.col("ingested_at") < dt.datetime(2020, 6, 1))
+    march_rows = reports.where(F.trunc(day, "month") == F.lit(dt.date(2020, 3, 1)))
+    first, second = tmp_path / "first", tmp_path / "second"
+    early.write.parquet(str(first / "case_reports.parquet"))
+    march_rows.write.parquet(str(second / "case_reports.parquet"))
+    path = str(tmp_path / "export")
+    ingest.series_partitioned_export(spark, str(first), path)
+    months = lambda: {d: sorted(os.listdir(os.path.join(path, d)))
+                      for d in os.listdir(path) if d.startswith("obs_month=")}
+    before = months()
+    got = ingest.series_partitioned_export(spark, str(second), path)
+    after = months()
+    assert {d for d in after if before.get(d) != after[d]} == {"obs_month=2020-03-01"}
+    assert all(set(before[d]) <= set(after[d]) for d in before)
+    both = conform_series(early.unionByName(march_rows))
+    assert _sorted(got) == _sorted(current_series(both))
