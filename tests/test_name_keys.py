@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from epiframe.functions.names import country_key
 from epiframe.operators import audits, carry, metrics
