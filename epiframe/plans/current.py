@@ -389,3 +389,44 @@ SELECT s.country_region, s.confirmed AS series_confirmed, c.confirmed AS snapsho
        CASE WHEN s.deaths IS NOT NULL AND c.deaths > 0
             THEN (s.deaths::DOUBLE / c.deaths - 1) * 100 END AS pct_diff_deaths
 FROM ({LATEST_SNAPSHOT_SQL}) s JOIN case_snapshot c ON s.country_region = c.country_region"""
+
+
+def series_world_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """World totals derived from the series beside the published world table, per day.
+
+    A full join on the day, so a day missing from either side shows up with
+    NULLs on that side; percent gaps are of the series figure against the
+    published one (NULL when that is not positive).  The world table is
+    bounded by the calendar, so the join costs nothing next to the series.
+    """
+    derived = global_daily(spark, data_dir).select(
+        "obs_date", *[F.col(c).alias(f"series_{c}") for c in
+                      ("confirmed", "deaths", "recovered", "new_cases")],
+        F.col("country_count").alias("series_countries"))
+    world = read_table(spark, data_dir, "world_daily").select(
+        "obs_date", *[F.col(c).alias(f"world_{c}") for c in
+                      ("confirmed", "deaths", "recovered", "new_cases")],
+        F.col("n_countries").alias("world_countries"))
+    j = derived.join(world, "obs_date", "full")
+    return j.select("obs_date",
+                    "series_confirmed", "world_confirmed", "series_deaths", "world_deaths",
+                    "series_recovered", "world_recovered", "series_new_cases",
+                    "world_new_cases", "series_countries", "world_countries",
+                    percent_difference("series_confirmed", "world_confirmed")
+                    .alias("pct_diff_confirmed"),
+                    percent_difference("series_deaths", "world_deaths")
+                    .alias("pct_diff_deaths"))
+
+
+SERIES_WORLD_AGREEMENT_SQL = f"""
+SELECT coalesce(s.obs_date, w.obs_date) AS obs_date,
+       s.confirmed AS series_confirmed, w.confirmed AS world_confirmed,
+       s.deaths AS series_deaths, w.deaths AS world_deaths,
+       s.recovered AS series_recovered, w.recovered AS world_recovered,
+       s.new_cases AS series_new_cases, w.new_cases AS world_new_cases,
+       s.country_count AS series_countries, w.n_countries AS world_countries,
+       CASE WHEN s.confirmed IS NOT NULL AND w.confirmed > 0
+            THEN (s.confirmed::DOUBLE / w.confirmed - 1) * 100 END AS pct_diff_confirmed,
+       CASE WHEN s.deaths IS NOT NULL AND w.deaths > 0
+            THEN (s.deaths::DOUBLE / w.deaths - 1) * 100 END AS pct_diff_deaths
+FROM ({GLOBAL_DAILY_SQL}) s FULL JOIN world_daily w ON s.obs_date = w.obs_date"""
