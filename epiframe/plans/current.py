@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.functions.arith import percent_difference
+from epiframe.functions.names import country_key
 from epiframe.operators import carry, metrics
 from epiframe.operators import series as ops
 from epiframe.plans.trends import series
 from epiframe.sources.tables import read_table
-from epiframe.sql_text import SQL_CURRENT, SQL_TOTALS, sql_outcome_ratio, sql_r2
+from epiframe.sql_text import (SQL_CURRENT, SQL_TOTALS, sql_country_key, sql_outcome_ratio,
+                               sql_r2)
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,3 +432,56 @@ SELECT coalesce(s.obs_date, w.obs_date) AS obs_date,
        CASE WHEN s.deaths IS NOT NULL AND w.deaths > 0
             THEN (s.deaths::DOUBLE / w.deaths - 1) * 100 END AS pct_diff_deaths
 FROM ({GLOBAL_DAILY_SQL}) s FULL JOIN world_daily w ON s.obs_date = w.obs_date"""
+
+
+def aliased_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three sources' latest counts per country-name key, spelling variants folded.
+
+    The series contributes its own latest snapshot, each snapshot its
+    counts; every side is reduced to one row per key (counts summed over the
+    key's spellings) before two full joins, so every key of any source
+    appears once, and ``in_all_sources`` tells which keys all three share.
+    """
+    key = country_key("country_region").alias("name_key")
+    series_side = latest_snapshot(spark, data_dir).groupBy(key).agg(
+        F.min("country_region").alias("series_name"),
+        F.sum("confirmed").alias("series_confirmed"),
+        F.sum("deaths").alias("series_deaths"))
+    population_side = read_table(spark, data_dir, "population_snapshot").groupBy(key).agg(
+        F.min("country_region").alias("population_name"),
+        F.sum("total_cases").alias("population_total_cases"),
+        F.sum("total_deaths").alias("population_total_deaths"))
+    case_side = read_table(spark, data_dir, "case_snapshot").groupBy(key).agg(
+        F.min("country_region").alias("case_name"),
+        F.sum("confirmed").alias("case_confirmed"),
+        F.sum("deaths").alias("case_deaths"))
+    j = (series_side.join(population_side, "name_key", "full")
+         .join(case_side, "name_key", "full"))
+    in_all = (F.col("series_name").isNotNull() & F.col("population_name").isNotNull()
+              & F.col("case_name").isNotNull())
+    return j.select("name_key", "series_name", "population_name", "case_name",
+                    "series_confirmed", "population_total_cases", "case_confirmed",
+                    "series_deaths", "population_total_deaths", "case_deaths",
+                    in_all.alias("in_all_sources"))
+
+
+ALIASED_SOURCE_COMPARISON_SQL = f"""
+WITH s AS (SELECT {sql_country_key('country_region')} AS name_key,
+                  min(country_region) AS series_name,
+                  sum(confirmed)::BIGINT AS series_confirmed, sum(deaths)::BIGINT AS series_deaths
+           FROM ({LATEST_SNAPSHOT_SQL}) l GROUP BY 1),
+p AS (SELECT {sql_country_key('country_region')} AS name_key,
+             min(country_region) AS population_name,
+             sum(total_cases)::BIGINT AS population_total_cases,
+             sum(total_deaths)::BIGINT AS population_total_deaths
+      FROM population_snapshot GROUP BY 1),
+c AS (SELECT {sql_country_key('country_region')} AS name_key,
+             min(country_region) AS case_name,
+             sum(confirmed)::BIGINT AS case_confirmed, sum(deaths)::BIGINT AS case_deaths
+      FROM case_snapshot GROUP BY 1)
+SELECT name_key, series_name, population_name, case_name,
+       series_confirmed, population_total_cases, case_confirmed,
+       series_deaths, population_total_deaths, case_deaths,
+       series_name IS NOT NULL AND population_name IS NOT NULL AND case_name IS NOT NULL
+         AS in_all_sources
+FROM s FULL JOIN p USING (name_key) FULL JOIN c USING (name_key)"""
