@@ -1,8 +1,9 @@
-"""Country-name keys, the alias table and the carried weekly change, on invented rows."""
+"""Name keys, alias tables, the carried weekly change and the world comparison, on invented rows."""
 
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from epiframe.functions.names import country_key
 from epiframe.operators import audits, carry, metrics
@@ -87,3 +88,37 @@ def test_carried_weekly_change_matches_brute_force(spark):
             assert r["week_pct_increase"] == 0.0
         elif expect_change is not None:
             assert r["week_pct_increase"] == round(expect_change * 100 / carried, 2)
+
+
+def test_series_world_agreement_full_joins_days(spark, tmp_path):
+    from epiframe.plans import current
+
+    # Invented reports: two countries over two days, and a world table that
+    # also has a day the series lacks.
+    ts = dt.datetime(2020, 3, 10, 12)
+    reports = spark.createDataFrame(
+        [(None, "A", 1.0, 2.0, "2020-03-01", 10, 1, 2, 7, "R1", ts),
+         (None, "A", 1.0, 2.0, "2020-03-02", 14, 1, 3, 10, "R1", ts),
+         (None, "B", 3.0, 4.0, "2020/3/2", 6, 0, 0, 6, "R2", ts)],
+        "province_state string, country_region string, lat double, lon double, "
+        "report_date string, confirmed long, deaths long, recovered long, active long, "
+        "who_region string, ingested_at timestamp")
+    world = spark.createDataFrame(
+        [(dt.date(2020, 3, 1), 10, 2, 5), (dt.date(2020, 3, 2), 25, 1, 2),
+         (dt.date(2020, 3, 3), 30, 1, 2)],
+        "obs_date date, confirmed long, deaths long, n_countries long")
+    for name in ("new_cases", "recovered"):
+        world = world.withColumn(name, F.lit(None).cast("long"))
+    reports.write.parquet(str(tmp_path / "case_reports.parquet"))
+    world.write.parquet(str(tmp_path / "world_daily.parquet"))
+    got = {r["obs_date"]: r.asDict()
+           for r in current.series_world_agreement(spark, str(tmp_path)).collect()}
+    assert set(got) == {dt.date(2020, 3, d) for d in (1, 2, 3)}
+    assert got[dt.date(2020, 3, 1)]["series_confirmed"] == 10
+    assert got[dt.date(2020, 3, 2)]["series_confirmed"] == 20
+    assert got[dt.date(2020, 3, 2)]["pct_diff_confirmed"] == pytest.approx(-20.0)
+    assert got[dt.date(2020, 3, 2)]["series_countries"] == 2
+    assert got[dt.date(2020, 3, 3)]["series_confirmed"] is None
+    assert got[dt.date(2020, 3, 3)]["world_confirmed"] == 30
+    # A published deaths total of 2 against a series total of 1: -50%.
+    assert got[dt.date(2020, 3, 1)]["pct_diff_deaths"] == pytest.approx(-50.0)
