@@ -122,3 +122,39 @@ def test_series_world_agreement_full_joins_days(spark, tmp_path):
     assert got[dt.date(2020, 3, 3)]["world_confirmed"] == 30
     # A published deaths total of 2 against a series total of 1: -50%.
     assert got[dt.date(2020, 3, 1)]["pct_diff_deaths"] == pytest.approx(-50.0)
+
+
+def test_aliased_source_comparison_keeps_every_key_once(spark, tmp_path):
+    from epiframe.plans import current
+
+    # Invented sources: "Divel*" in the series and the case snapshot is
+    # "The Divel" in the population snapshot; "Ship" is only in the series,
+    # "Lone" only in the population snapshot.
+    ts = dt.datetime(2020, 3, 10, 12)
+    reports = spark.createDataFrame(
+        [(None, "Divel*", "2020-03-01", 10, 1, 2, "R1", ts),
+         (None, "Divel*", "2020-03-02", 14, 2, 3, "R1", ts),
+         (None, "Ship", "2020-03-02", 5, 0, 0, "R2", ts)],
+        "province_state string, country_region string, report_date string, confirmed long, "
+        "deaths long, recovered long, who_region string, ingested_at timestamp") \
+        .withColumns({"lat": F.lit(None).cast("double"), "lon": F.lit(None).cast("double"),
+                      "active": F.lit(None).cast("long")})
+    population = spark.createDataFrame(
+        [("The Divel", 20, 3), ("Lone", 7, 1)],
+        "country_region string, total_cases long, total_deaths long")
+    cases = spark.createDataFrame([("Divel*", 15, 2)],
+                                  "country_region string, confirmed long, deaths long")
+    reports.write.parquet(str(tmp_path / "case_reports.parquet"))
+    population.write.parquet(str(tmp_path / "population_snapshot.parquet"))
+    cases.write.parquet(str(tmp_path / "case_snapshot.parquet"))
+    got = {r["name_key"]: r.asDict()
+           for r in current.aliased_source_comparison(spark, str(tmp_path)).collect()}
+    assert set(got) == {"divel", "ship", "lone"}
+    divel = got["divel"]
+    assert (divel["series_name"], divel["population_name"], divel["case_name"]) == \
+        ("Divel*", "The Divel", "Divel*")
+    assert (divel["series_confirmed"], divel["population_total_cases"],
+            divel["case_confirmed"]) == (14, 20, 15)
+    assert divel["in_all_sources"]
+    assert got["ship"]["population_name"] is None and not got["ship"]["in_all_sources"]
+    assert got["lone"]["series_name"] is None and got["lone"]["population_total_cases"] == 7
