@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -161,3 +163,20 @@ def test_export_rewrite_touches_only_its_months(spark, data_root, tmp_path):
     assert all(set(before[d]) <= set(after[d]) for d in before)
     both = conform_series(early.unionByName(march_rows))
     assert _sorted(got) == _sorted(current_series(both))
+
+
+def test_existing_paths_are_never_replaced(spark, data_root, tmp_path):
+    series = conform_series(_reports(spark, data_root)).limit(50)
+    table, compact = str(tmp_path / "table"), str(tmp_path / "compact")
+    with pytest.raises(ValueError):
+        series_table.compact_series_table(spark, table, compact)
+    series_table.upsert_series(spark, series, table)
+    series_table.compact_series_table(spark, table, compact)
+    kept = sorted(os.listdir(compact))
+    with pytest.raises(AnalysisException):
+        series_table.compact_series_table(spark, table, compact)
+    export = str(tmp_path / "export")
+    files.write_csv_export(series.select("country_region"), export)
+    with pytest.raises(AnalysisException):
+        files.write_csv_export(series.select("country_region"), export)
+    assert sorted(os.listdir(compact)) == kept
