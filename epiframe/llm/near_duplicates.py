@@ -199,8 +199,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bucket_r
     members = stored(candidates.unionByName(candidates.select(F.col("component").alias("node"), "component").distinct())
                      .withColumnRenamed("node", "rep").join(signed.select("rep", "n_shingles"), "rep"), "candidates")
     groups = members.join(members.groupBy("component").agg(F.sum("n_shingles").alias("size")), "component")
+    # Candidates grow with the corpus, so they are merged with the texts and never broadcast.
     grouped = (in_block_pairs(groups, "component", "rep", "size", group_shingles)
-               .select(F.col("block_key").alias("key"), "rep")
+               .select(F.col("block_key").alias("key"), "rep").hint("merge")
                .join(texts.withColumnRenamed("doc_id", "rep"), "rep").select("key", "rep", "text"))
     links = connected_components(grouped.repartition("key").sortWithinPartitions("key")
                                  .mapInArrow(_confirmed(width, percent), "a long, b long"))
