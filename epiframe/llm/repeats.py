@@ -125,13 +125,19 @@ def _compare_suffixes(length: int):
         """Spans of differing segments that occur earlier in another segment."""
         for table in whole_groups(batches, "key", 4_000):
             doc_id, start = (table.column(c).to_pylist() for c in ("doc_id", "start"))
-            found = set()
+            found = {}
             for size, places in repeat_groups(table.column("piece").to_pylist(), table.column("n").to_pylist(), length):
                 spots = [(doc_id[i], start[i] + offset) for i, offset in places]
                 earliest = min(spots)
-                found.update((doc, begin, begin + size) for doc, begin in spots if (doc, begin) != earliest)
-            rows = np.array(sorted(found), np.int64).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([pa.array(rows[:, j]) for j in range(3)], names=["doc_id", "start", "end"])
+                found.update((spot, max(size, found.get(spot, 0))) for spot in spots if spot != earliest)
+            rows: list[list[int]] = []
+            for (doc, begin), size in sorted(found.items()):
+                if rows and rows[-1][0] == doc and begin <= rows[-1][2]:
+                    rows[-1][2] = max(rows[-1][2], begin + size)
+                else:
+                    rows.append([doc, begin, begin + size])
+            merged = np.array(rows, np.int64).reshape(-1, 3)
+            yield pa.RecordBatch.from_arrays([pa.array(merged[:, j]) for j in range(3)], names=["doc_id", "start", "end"])
     return run
 
 

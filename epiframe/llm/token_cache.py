@@ -9,12 +9,15 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
+WORD = re.compile("[a-zß-öø-ÿ]+")
+BEYOND_LATIN = re.compile("[^\x00-\xff]")
 SAFE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 UNSAFE = re.compile(r"\s\s")
 
@@ -24,6 +27,7 @@ class PieceCache(dict):
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
@@ -31,21 +35,43 @@ class PieceCache(dict):
         self.tokenizer.no_padding()
         # A byte-level vocabulary without a normaliser keeps the blank before a word.
         self.blank = " " if self.tokenizer.normalizer is None else ""
+        # Words of plain lower-case letters need no normalising and no cutting but at blanks.
+        self.words = Tokenizer(self.tokenizer.model)
+        self.words.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
 
     def pieces(self, text: str) -> list[str]:
         """Cut where a single blank stands between two characters that are not white space."""
-        parts = SAFE_BLANK.split(text) if UNSAFE.search(text) or text[:1] == " " or text[-1:] == " " else text.split(" ")
-        return [parts[0], *(self.blank + p for p in parts[1:])] if self.blank else parts
+        if not self.blank:
+            # This vocabulary drops white space and lower-cases; Latin letters fold alike everywhere.
+            return (text if BEYOND_LATIN.search(text) else text.lower()).replace("\n", " ").split(" ")
+        unsafe = UNSAFE.search(text) or text[:1] == " " or text[-1:] == " "
+        parts = SAFE_BLANK.split(text) if unsafe else text.split(" ")
+        return [parts[0], *(" " + p for p in parts[1:])]
 
     def learn(self, texts: list[list[str]]) -> None:
         """Encode the pieces that are not cached yet; an overfull cache starts anew."""
         if len(self) > CACHED_PIECES:
             self.clear()
-        new = list(set().union(*texts).difference(self))
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
+        new = set().union(*texts).difference(self)
+        ended = []
+        if not self.blank:
+            # A full stop or comma after plain letters is a token of its own.
+            ended = [p for p in new if p[-1:] in (".", ",") and WORD.fullmatch(p, 0, len(p) - 1)]
+            new = new.difference(ended).union(p[:-1] for p in ended).union((".", ",")).difference(self)
+            words = [p for p in new if WORD.fullmatch(p)]
+            new.difference_update(words)
+            for at in range(0, len(words), 10_000):
+                part = words[at:at + 10_000]
+                encoded = self.words.encode(part, is_pretokenized=True, add_special_tokens=False)
+                ids, owner = np.array(encoded.ids, "<u4").tobytes(), np.array(encoded.word_ids)
+                edges = (4 * np.searchsorted(owner, np.arange(len(part) + 1))).tolist()
+                self.update(zip(part, (ids[a:b] for a, b in zip(edges, edges[1:]))))
+        rest = list(new)
+        for at in range(0, len(rest), 10_000):
+            part = rest[at:at + 10_000]
             for piece, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self[piece] = np.array(encoded.ids, "<u4").tobytes()
+                self[piece] = array("I", encoded.ids).tobytes()
+        self.update((p, self[p[:-1]] + self[p[-1]]) for p in ended)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Every text's ids, in batches small enough to bound the cache."""
