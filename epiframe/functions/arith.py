@@ -12,13 +12,15 @@ Only the final value becomes a double.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DEC = "decimal(38,0)"
 
-# Decimal places a per-million value below one may need (see ``per_million``).
-MAX_SMALL_DIGITS = 7
+# Decimal places that a per-million value below one may need: one person among 2^63.
+MAX_SMALL_DIGITS = 13
 
 
 def _col(c: Column | str) -> Column:
@@ -39,7 +41,7 @@ def rounded_units(num: Column | str, den: Column | str, scale: int = 1,
     num, den = _col(num), _col(den)
     a = F.abs(num.cast(_DEC))
     b = F.abs(den.cast(_DEC))
-    n = (a * F.lit(2 * scale * 10 ** digits)).cast(_DEC) + b
+    n = (a * F.lit(Decimal(2 * scale * 10 ** digits))).cast(_DEC) + b
     d = (b * F.lit(2)).cast(_DEC)
     q = _exact_floor_div(n, d)
     negative = (num < 0) != (den < 0)
@@ -80,12 +82,11 @@ def per_million(count: Column | str, population: Column | str) -> Column:
     p = population.cast(_DEC)
     below_one = (a > 0) & (a * F.lit(1_000_000) < p)
     # Smallest k with count * 10^(6 + k) >= population gives the position of
-    # the first significant digit of a value below one.  A count of at least
-    # one over a population below 10^13 needs k <= 7.
+    # the first significant digit of a value below one.
     small = None
     for k in range(1, MAX_SMALL_DIGITS + 1):
         branch = rounded_ratio(count, population, 1_000_000 * 10 ** k, 0) / F.lit(float(10 ** k))
-        cond = (a * F.lit(10 ** (6 + k))).cast(_DEC) >= p
+        cond = (a * F.lit(Decimal(10 ** (6 + k)))).cast(_DEC) >= p
         small = F.when(cond, branch) if small is None else small.when(cond, branch)
     whole = rounded_ratio(count, population, 1_000_000, 0)
     return F.when(count.isNotNull() & (population > 0),
@@ -97,9 +98,3 @@ def percent_difference(value: Column | str, baseline: Column | str) -> Column:
     value, baseline = _col(value), _col(baseline)
     return F.when(value.isNotNull() & (baseline > 0),
                   (value.cast("double") / baseline.cast("double") - F.lit(1.0)) * F.lit(100.0))
-
-
-def exact_ratio(num: Column | str, den: Column | str, scale: float = 1.0) -> Column:
-    """Unrounded ``num * scale / den`` in double precision; NULL when den is 0."""
-    num, den = _col(num), _col(den)
-    return F.try_divide(num.cast("double") * F.lit(scale), den.cast("double"))

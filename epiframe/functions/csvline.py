@@ -1,9 +1,9 @@
 """Splitting CSV text lines held in a string column, on the executors.
 
 Fields are separated by commas outside double quotes; a quoted field may
-hold commas and doubled quotes.  Splitting uses one regular expression whose
-lookahead requires an even number of quotes after a separating comma, so
-the whole step stays inside Spark's generated code.
+hold commas and doubled quotes.  One pass of a regular expression finds all
+fields; its possessive quantifiers never go back, so the work grows with the
+length of the line and long fields need no deep stack.
 """
 
 from __future__ import annotations
@@ -11,16 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of double quotes up to the end of line.
-FIELD_SEPARATOR_REGEX = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: quoted stretches, other text, and stray quotes.
+FIELD_REGEX = r',((?:[^",]++|"[^"]*+(?:""[^"]*+)*+"|")*+)'
 # A complete quoted field: quotes around text whose own quotes are doubled.
-QUOTED_FIELD_REGEX = '^"((?:[^"]|"")*)"$'
+QUOTED_FIELD_REGEX = r'^"([^"]*+(?:""[^"]*+)*+)"\z'
 BYTE_ORDER_MARK = "﻿"
 
 
 def strip_line_end(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def strip_byte_order_mark(line: Column) -> Column:
@@ -30,7 +30,7 @@ def strip_byte_order_mark(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Raw fields of one CSV line (quotes still in place)."""
-    return F.split(line, FIELD_SEPARATOR_REGEX, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_REGEX), 1)
 
 
 def unquote(field: Column) -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The two accepted layouts, anchored so that padding or trailing text fails.
-ISO_DATE_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-SLASH_DATE_REGEX = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
+ISO_DATE_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+SLASH_DATE_REGEX = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -153,8 +153,9 @@ def approx_places_per_country(reports: DataFrame, lg_config_k: int = 14) -> Data
     standard error of about 1.04 / sqrt(2^lg_config_k).
     """
     agg = reports.groupBy("country_region").agg(
-        F.hll_sketch_agg("province_state", lg_config_k).alias("sk"),
-        F.max(F.col("province_state").isNull().cast("int")).alias("has_null"))
+        # Sketches skip empty and missing text, so every value gets a letter in front.
+        F.hll_sketch_agg(F.coalesce(F.concat(F.lit("v"), "province_state"), F.lit("n")), lg_config_k)
+        .alias("sk"))
     return agg.select("country_region",
-                      (F.hll_sketch_estimate("sk") + F.col("has_null")).cast("long")
+                      F.hll_sketch_estimate("sk").cast("long")
                       .alias("places_approx"))

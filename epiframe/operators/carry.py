@@ -187,7 +187,9 @@ def latest_snapshot(current: DataFrame, last_day: Column | None = None) -> DataF
     out = agg.where(F.col("_dated") == 1).select(
         "country_region", *COUNTS,
         (F.col("confirmed") - F.coalesce("deaths", F.lit(0)) - F.col("recovered")).alias("active"),
-        F.greatest(F.col("confirmed") - F.col("_p_confirmed"), F.lit(0)).alias("new_cases"),
+        # Unknown where a total is: the greatest of NULL and 0 would be 0.
+        F.when((F.col("confirmed") - F.col("_p_confirmed")).isNotNull(),
+               F.greatest(F.col("confirmed") - F.col("_p_confirmed"), F.lit(0))).alias("new_cases"),
         (F.col("deaths") - F.col("_p_deaths")).alias("new_deaths"),
         (F.col("recovered") - F.col("_p_recovered")).alias("new_recovered"),
         outcome_ratio("deaths", "confirmed").alias("deaths_per_100_cases"),

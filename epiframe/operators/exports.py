@@ -29,8 +29,8 @@ EXPORT_HEADER = ["Province/State", "Country/Region", "Lat", "Long", "Date", "Con
 SERIES_LOAD_COLUMNS = ["line_id", "province_state", "country_region", "lat", "long",
                        "obs_date", "confirmed", "deaths", "recovered", "active", "who_region"]
 
-COUNT_REGEX = r"^[+-]?[0-9]+$"
-DECIMAL_REGEX = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+COUNT_REGEX = r"^[+-]?[0-9]+\z"
+DECIMAL_REGEX = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Reasons a data line is set aside, in the order they are tested.
 REASONS = ("field_count", "bad_date", "bad_count", "bad_coordinate")

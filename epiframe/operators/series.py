@@ -33,21 +33,28 @@ def winner_struct(order: list[str] = WINNER_ORDER) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
-def current_series(series: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def current_series(series: DataFrame, carried: Sequence[str] = (),
+                   columns: Sequence[str] = CURRENT_COLUMNS) -> DataFrame:
     """One row per place and parsed day; the latest restatement wins.
 
     ``series`` is a conformed series (see ``conform_series``); undated rows
     are left out.  Input order and batching do not matter.  ``carried``
     names columns that are functions of the day (a month partition column)
     to keep as grouping columns, so filters on them still reach the scan.
+    ``columns`` names the columns of the result; the others are neither read
+    nor shuffled, unless they decide between restatements.  Reports that tie
+    on arrival and the three counts have equal counts, so a result of counts
+    needs no further column.
     """
+    needed = 1 + max(WINNER_ORDER.index(c) for c in (*columns, "recovered") if c in WINNER_ORDER)
+    order = WINNER_ORDER[:needed]
     dated = series.where(F.col("obs_date").isNotNull())
     won = (dated.groupBy("country_region", "province_state", "obs_date", *carried)
-           .agg(F.max(winner_struct()).alias("w")))
+           .agg(F.max(winner_struct(order)).alias("w")))
     return won.select("country_region", "province_state", "obs_date", *carried,
-                      *[F.col(f"w.{c}").alias(c) for c in WINNER_ORDER[1:]],
+                      *[F.col(f"w.{c}").alias(c) for c in order[1:]],
                       F.col("w.ingested_at").alias("ingested_at")
-                      ).select(*CURRENT_COLUMNS, *carried)
+                      ).select(*columns, *carried)
 
 
 def country_day_totals(current: DataFrame) -> DataFrame:

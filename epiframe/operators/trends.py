@@ -15,6 +15,8 @@ so a country holding a large share of the rows still spreads over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,15 +38,18 @@ ENRICHED_COLUMNS = ["obs_date", "country_region", "province_state", "confirmed",
 DAILY_ORDER = ["obs_date", "province_state", "confirmed", "deaths"]
 
 
-def daily_trends(series: DataFrame, width: int = 7, split_by_day: bool = True) -> DataFrame:
+def daily_trends(series: DataFrame, width: int = 7, split_by_day: bool = True,
+                 keys: Sequence[str] = ("country_region",)) -> DataFrame:
     """Dated series rows with new cases and 7-row means of new cases and deaths.
 
-    Only the five columns the result uses are shuffled and sorted.
+    ``keys`` tell apart the series that are differenced: the country, or the
+    country and its province.  Only the five columns the result uses are
+    shuffled and sorted.
     """
     dated = (series.where(F.col("obs_date").isNotNull())
              .select("country_region", *DAILY_ORDER))
     out = ordered_changes(
-        dated, ["country_region"], DAILY_ORDER,
+        dated, keys, [c for c in DAILY_ORDER if c not in keys],
         changes={"new_cases": "confirmed", "_death_change": "deaths"},
         means={"new_cases_7d": "new_cases", "deaths_7d": "_death_change"},
         width=width, split_by_day=split_by_day, position="_pos")

@@ -20,17 +20,21 @@ from epiframe.sql_text import (SQL_CURRENT, SQL_TOTALS, sql_country_key, sql_out
                                sql_r2)
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current series of the case reports."""
-    return ops.current_series(series(spark, data_dir))
+def current(spark: SparkSession, data_dir: str, up_to: str = "ingested_at") -> DataFrame:
+    """The current series of the case reports, with its columns up to ``up_to``."""
+    columns = ops.CURRENT_COLUMNS[:ops.CURRENT_COLUMNS.index(up_to) + 1]
+    return ops.current_series(series(spark, data_dir), columns=columns)
 
 
-def totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Country-day totals of the current series."""
-    return ops.country_day_totals(current(spark, data_dir))
+def counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current series with its three counts alone; reads only what decides them."""
+    return ops.current_series(series(spark, data_dir),
+                              columns=[*ops.PLACE, "obs_date", "confirmed", "deaths", "recovered"])
 
 
-CURRENT_SERIES_SQL = SQL_CURRENT
+def totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country-day totals of the current series."""
+    return ops.country_day_totals(counts(spark, data_dir))
 
 
 def country_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +110,7 @@ FROM t JOIN p USING (country_region, obs_date)"""
 
 def place_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily new cases, deaths and recoveries per place."""
-    return ops.place_daily_changes(current(spark, data_dir))
+    return ops.place_daily_changes(counts(spark, data_dir))
 
 
 _PLACE_W = "PARTITION BY country_region, province_state ORDER BY obs_date"
@@ -120,7 +124,7 @@ FROM ({SQL_CURRENT}) c WINDOW w AS ({_PLACE_W})"""
 
 def place_rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-row trailing means of daily new cases and deaths per place."""
-    return ops.place_rolling_means(current(spark, data_dir))
+    return ops.place_rolling_means(counts(spark, data_dir))
 
 
 PLACE_ROLLING_MEANS_SQL = f"""
@@ -133,7 +137,7 @@ WINDOW f AS ({_PLACE_W} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
 
 def calendar_rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing seven-calendar-day means of daily new cases per place."""
-    return ops.calendar_rolling_means(current(spark, data_dir))
+    return ops.calendar_rolling_means(counts(spark, data_dir))
 
 
 CALENDAR_ROLLING_MEANS_SQL = f"""
@@ -161,7 +165,7 @@ WINDOW f AS (PARTITION BY country_region ORDER BY obs_date
 
 def last_present_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place, the latest non-missing value of each count and its date."""
-    return ops.last_present_values(current(spark, data_dir))
+    return ops.last_present_values(counts(spark, data_dir))
 
 
 LAST_PRESENT_VALUES_SQL = f"""
@@ -177,7 +181,7 @@ FROM ({SQL_CURRENT}) c GROUP BY country_region, province_state"""
 
 def cumulative_decreases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rows whose cumulative confirmed or deaths fell."""
-    return ops.cumulative_decreases(current(spark, data_dir))
+    return ops.cumulative_decreases(counts(spark, data_dir))
 
 
 CUMULATIVE_DECREASES_SQL = f"""
@@ -281,7 +285,7 @@ def last_series_day(spark: SparkSession, data_dir: str):
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country totals on the last series day, shaped like the case snapshot."""
-    return carry.latest_snapshot(current(spark, data_dir), last_series_day(spark, data_dir))
+    return carry.latest_snapshot(current(spark, data_dir, "who_region"), last_series_day(spark, data_dir))
 
 
 def _carried_sql(col: str, day: str) -> str:
@@ -313,7 +317,7 @@ r AS (
     GROUP BY country_region, who_region) x WHERE rn = 1)
 SELECT k.country_region, confirmed, deaths, recovered,
   confirmed - coalesce(deaths, 0) - recovered AS active,
-  greatest(confirmed - pc, 0) AS new_cases, deaths - pd AS new_deaths,
+  CASE WHEN confirmed - pc IS NOT NULL THEN greatest(confirmed - pc, 0) END AS new_cases, deaths - pd AS new_deaths,
   recovered - pr AS new_recovered,
   {sql_outcome_ratio('deaths', 'confirmed')} AS deaths_per_100_cases,
   {sql_outcome_ratio('recovered', 'confirmed')} AS recovered_per_100_cases,

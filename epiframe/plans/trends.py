@@ -65,6 +65,26 @@ FROM c
 WINDOW f AS (PARTITION BY country_region ORDER BY pos ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
 
 
+def province_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated series rows with daily new cases and 7-row means per province."""
+    rows = trends.daily_trends(series(spark, data_dir), keys=("country_region", "province_state"))
+    return rows.drop("_pos")
+
+
+PROVINCE_DAILY_TRENDS_SQL = f"""
+WITH c AS (
+  SELECT obs_date, country_region, province_state, confirmed, deaths, row_number() OVER w AS pos,
+         confirmed - lag(confirmed) OVER w AS nc, deaths - lag(deaths) OVER w AS nd
+  FROM ({SQL_SERIES}) s WHERE obs_date IS NOT NULL
+  WINDOW w AS (PARTITION BY country_region, province_state
+               ORDER BY obs_date, confirmed NULLS LAST, deaths NULLS LAST))
+SELECT obs_date, country_region, province_state, confirmed, deaths, nc AS new_cases,
+       avg(nc) OVER f AS new_cases_7d, avg(nd) OVER f AS deaths_7d
+FROM c
+WINDOW f AS (PARTITION BY country_region, province_state ORDER BY pos
+             ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
+
+
 def country_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country: last date, peak confirmed and last available 7-row mean."""
     return trends.trend_summary(trends.daily_trends(series(spark, data_dir)))

@@ -37,6 +37,7 @@ def write_csv_export(df: DataFrame, path: str, single_file: bool = True) -> str:
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read an export written by ``write_csv_export`` with a known schema."""
     return (spark.read.options(**CSV_EXPORT_OPTIONS).option("mode", "FAILFAST")
+            .option("multiLine", "true")
             .schema(schema).csv(path))
 
 

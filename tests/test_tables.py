@@ -117,7 +117,7 @@ def test_bulk_load_csv_appends_and_preview_tolerates_missing(spark):
     folder = tempfile.mkdtemp(prefix="bulk-")
     path = os.path.join(folder, "day.csv")
     with open(path, "w", encoding="utf-8") as f:
-        f.write("Date,Confirmed,No. of countries\r\n2020-01-22,555,6\r\n2020-01-23,654,8\r\n")
+        f.write("Date,Confirmed,No. of countries\r\n2031-05-01,41,3\r\n2031-05-02,47,4\r\n")
     schema = "obs_date date, confirmed long, country_count long"
     table = os.path.join(folder, "table")
     files.bulk_load_csv(spark, path, schema, table)
@@ -126,7 +126,7 @@ def test_bulk_load_csv_appends_and_preview_tolerates_missing(spark):
     previews = files.preview_csv_files(spark, [path, os.path.join(folder, "absent.csv")], 1)
     assert previews[os.path.join(folder, "absent.csv")] is None
     first = previews[path].collect()
-    assert len(first) == 1 and first[0]["Confirmed"] == 555
+    assert len(first) == 1 and first[0]["Confirmed"] == 41
 
 
 def test_month_filter_prunes_table_partitions(spark, data_root):
