@@ -22,14 +22,15 @@ SAFE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 UNSAFE = re.compile(r"\s\s")
 
 
-class PieceCache(dict):
+class PieceCache:
     """Ids of text pieces, as bytes of little-endian unsigned 32-bit numbers."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-        super().__init__()
+        # A plain dict: a set's difference from a subclass would walk the whole cache every time.
+        self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -50,14 +51,14 @@ class PieceCache(dict):
 
     def learn(self, texts: list[list[str]]) -> None:
         """Encode the pieces that are not cached yet; an overfull cache starts anew."""
-        if len(self) > CACHED_PIECES:
-            self.clear()
-        new = set().union(*texts).difference(self)
+        if len(self.known) > CACHED_PIECES:
+            self.known.clear()
+        new = set().union(*texts).difference(self.known)
         ended = []
         if not self.blank:
             # A full stop or comma after plain letters is a token of its own.
             ended = [p for p in new if p[-1:] in (".", ",") and WORD.fullmatch(p, 0, len(p) - 1)]
-            new = new.difference(ended).union(p[:-1] for p in ended).union((".", ",")).difference(self)
+            new = new.difference(ended).union(p[:-1] for p in ended).union((".", ",")).difference(self.known)
             words = [p for p in new if WORD.fullmatch(p)]
             new.difference_update(words)
             for at in range(0, len(words), 10_000):
@@ -65,13 +66,13 @@ class PieceCache(dict):
                 encoded = self.words.encode(part, is_pretokenized=True, add_special_tokens=False)
                 ids, owner = np.array(encoded.ids, "<u4").tobytes(), np.array(encoded.word_ids)
                 edges = (4 * np.searchsorted(owner, np.arange(len(part) + 1))).tolist()
-                self.update(zip(part, (ids[a:b] for a, b in zip(edges, edges[1:]))))
+                self.known.update(zip(part, (ids[a:b] for a, b in zip(edges, edges[1:]))))
         rest = list(new)
         for at in range(0, len(rest), 10_000):
             part = rest[at:at + 10_000]
             for piece, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self[piece] = array("I", encoded.ids).tobytes()
-        self.update((p, self[p[:-1]] + self[p[-1]]) for p in ended)
+                self.known[piece] = array("I", encoded.ids).tobytes()
+        self.known.update((p, self.known[p[:-1]] + self.known[p[-1]]) for p in ended)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Every text's ids, in batches small enough to bound the cache."""
@@ -79,7 +80,7 @@ class PieceCache(dict):
         for at in range(0, len(texts), 200):
             cut = [self.pieces(t) for t in texts[at:at + 200]]
             self.learn(cut)
-            out += [b"".join(map(self.__getitem__, pieces)) for pieces in cut]
+            out += [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
         return out
 
 
