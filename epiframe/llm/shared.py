@@ -18,7 +18,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     and lets several later steps share one computation.
     """
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
