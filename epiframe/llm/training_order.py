@@ -113,6 +113,7 @@ def write_training_order(docs: DataFrame, tokenizer_path: str, folder: str, key:
                         "doc_id", "piece", "n_tokens", "ids"))
     return (numbered.mapInArrow(_slots(key), "slot long, doc_id long, piece int, n_tokens int, ids binary")
             .withColumn("shard", F.floor(F.col("slot") / shard_slots))
-            .repartitionByRange("shard").sortWithinPartitions("shard", "slot")
+            # A shard is a range of slots, so dealing whole shards needs no sample of the rows.
+            .repartition("shard").sortWithinPartitions("shard", "slot")
             .mapInArrow(_write_shards(folder, 2 * length, shard_slots),
                         "slot long, doc_id long, piece int, n_tokens int, shard long, byte_offset long, ids_crc32 long"))
