@@ -7,6 +7,11 @@ its digest.  The texts of the remaining, differing segments under one key go int
 an enhanced suffix array (sorted suffixes with the common prefix lengths of
 neighbours); a stack scan over its common-prefix intervals returns the maximal
 repeat groups with all their occurrences.
+
+A short phrase may be common enough to give one key more segments than a task can
+hold.  Their suffixes are grouped by the hash of their first ``length`` bytes instead:
+these groups are the tree's intervals at that depth, and only the earliest
+suffix of each must be known to find all others.
 """
 
 from __future__ import annotations
@@ -141,6 +146,24 @@ def _compare_suffixes(length: int):
     return run
 
 
+def _openings(length: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Hash of the first ``length`` bytes of every suffix that begins in a segment."""
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            doc_id, start, n = (batch.column(i).to_numpy() for i in range(3))
+            pieces = batch.column(3).to_pylist()
+            begins = np.cumsum([0, *map(len, pieces)])[:-1]
+            offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            at = np.repeat(begins, n) + offset
+            opening = Spans(np.frombuffer(b"".join(pieces), np.uint8)).hash(at, at + length)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(opening.view(np.int64)), pa.array(np.repeat(doc_id, n)), pa.array(np.repeat(start, n) + offset)],
+                names=["opening", "doc_id", "start"])
+    return run
+
+
 def _removed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join each text's overlapping spans into maximal runs and keep the bytes between them."""
     for batch in batches:
@@ -161,32 +184,43 @@ def _removed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"]) if rows else batch.slice(0, 0)
 
 
-def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 100, key_segments: int = 20_000) -> DataFrame:
     """(doc_id, start, end): byte spans covered by strings of ``length`` bytes that start earlier.
 
     Earlier means in a document of smaller doc_id, or before in the same one; spans
-    may overlap.  Null and short texts have none.  ``doc_id`` must be unique.
+    may overlap.  Null and short texts have none.  ``doc_id`` must be unique.  Keys with
+    more than ``key_segments`` differing segments are split by the suffixes' first bytes.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     compared = stored(
         texts.mapInArrow(_segments(length), SEGMENT).repartition("spread").sortWithinPartitions("spread")
         .mapInArrow(_compare_digests, "key long, doc_id long, start long, n long, repeated boolean"), "segments")
     whole = compared.where("repeated").select("doc_id", "start", (F.col("start") + F.col("n") + length - 1).alias("end"))
-    pieces = (compared.where("not repeated").join(texts, "doc_id")
-              .select("key", "doc_id", "start", "n",
-                      F.expr(f"substring(text, int(start) + 1, int(n) + {length - 1})").alias("piece")))
-    parts = (pieces.repartition("key").sortWithinPartitions("key")
+    differing = compared.where("not repeated")
+    common = stored(differing.groupBy("key").count().where(F.col("count") > key_segments).select("key"), "common-keys")
+
+    def pieces(segments: DataFrame) -> DataFrame:
+        return segments.join(texts, "doc_id").select(
+            "key", "doc_id", "start", "n", F.expr(f"substring(text, int(start) + 1, int(n) + {length - 1})").alias("piece"))
+
+    parts = (pieces(differing.join(common, "key", "left_anti")).repartition("key").sortWithinPartitions("key")
              .mapInArrow(_compare_suffixes(length), "doc_id long, start long, end long"))
-    return whole.unionByName(parts)
+    openings = (pieces(differing.join(common, "key", "left_semi")).select("doc_id", "start", "n", "piece")
+                .mapInArrow(_openings(length), "opening long, doc_id long, start long"))
+    earliest = (openings.groupBy("opening").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("places"))
+                .where("places > 1").select("opening", "first"))
+    later = (openings.join(earliest, "opening").where(F.struct("doc_id", "start") != F.col("first"))
+             .select("doc_id", "start", (F.col("start") + length).alias("end")))
+    return whole.unionByName(parts).unionByName(later)
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, key_segments: int = 20_000) -> DataFrame:
     """Per document of ``docs`` (doc_id, text, ...), what removing its repeated spans leaves.
 
     Returns doc_id, n_bytes, n_removed, n_spans, kept_sha256 (of the remaining bytes)
     and spans ([start, end] of every maximal removed run).  A null text is empty.
     """
-    spans = (repeated_spans(docs, length).groupBy("doc_id")
+    spans = (repeated_spans(docs, length, key_segments).groupBy("doc_id")
              .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
     return (docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(spans, "doc_id", "left")
             .select("doc_id", "text", "starts", "ends")

@@ -81,8 +81,9 @@ def test_repeats_match_every_string_compared(docs, none, texts):
             seen.add(data[k:k + 100])
         kept = bytes(b for b, c in zip(data, covered) if not c)
         expected[i] = (len(data), sum(covered), len(re.findall(b"\1+", bytes(covered))), hashlib.sha256(kept).hexdigest())
-    found = repeats.remove_repeats(docs).drop("spans").collect()
-    assert {r[0]: tuple(r[1:]) for r in found} == expected
+    for limit in ({}, {"key_segments": 0}, {"key_segments": 2}):  # the others split common keys
+        found = repeats.remove_repeats(docs, **limit).drop("spans").collect()
+        assert {r[0]: tuple(r[1:]) for r in found} == expected
     assert repeats.remove_repeats(none).count() == 0
 
 
