@@ -10,8 +10,7 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC timestamps (date <-> instant arithmetic is
 # done in UTC) and adaptive execution, which coalesces small shuffle partitions,
 # splits skewed sort-merge joins and turns joins whose runtime side is small
-# into broadcast joins.  Streaming state (the arrival counts keep one entry per
-# country, hour and place) lives in RocksDB, off the JVM heap, so it can outgrow
+# into broadcast joins.  Streaming state lives in RocksDB, off the JVM heap, so it can outgrow
 # executor memory; the provider applies to streams started with new checkpoints.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",

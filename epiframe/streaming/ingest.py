@@ -6,10 +6,9 @@ a checkpoint folder, so stopping and restarting continues where it left off:
 * ``run_series_ingest`` merges every micro-batch into the keyed series
   table (``epiframe.sources.series_table``).  The merge is a deterministic
   maximum, so a micro-batch replayed after a failure changes nothing.
-* ``run_arrival_counts`` keeps a stateful count per (country, arrival hour,
-  place) in the streaming state store and appends the updated counts of each
-  micro-batch to a month-partitioned table; counts only grow, so readers take
-  the largest version of each key (``hourly_arrivals``).
+* ``run_arrival_counts`` counts each micro-batch per (country, arrival hour,
+  place) and appends the counts with the batch's number to a month-partitioned
+  table; readers add them up and skip repeated batches (``hourly_arrivals``).
 * ``run_late_alerts`` filters late reports into a Parquet file sink, whose
   commit log makes its output exactly-once across restarts.
 
@@ -33,6 +32,10 @@ from epiframe.sources.files import write_partitioned
 from epiframe.sources.tables import read_table
 
 
+ARRIVAL_COUNTS = """country_region string, window_start timestamp, province_state string, n long, batch long,
+    month date"""
+
+
 def report_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Case reports arriving as Parquet files in ``folder``."""
@@ -67,9 +70,9 @@ def run_series_ingest(stream: DataFrame, table_path: str, checkpoint: str,
     return _finish(writer.start(), wait and available_now)
 
 
-def arrival_counts(stream: DataFrame) -> DataFrame:
-    """Streaming count of reports per country, UTC arrival hour and place."""
-    return (stream.groupBy("country_region", F.window("ingested_at", "1 hour").alias("w"),
+def arrival_counts(reports: DataFrame) -> DataFrame:
+    """Count of reports per country, UTC arrival hour and place."""
+    return (reports.groupBy("country_region", F.window("ingested_at", "1 hour").alias("w"),
                            "province_state")
             .agg(F.count(F.lit(1)).alias("n"))
             .select("country_region", F.col("w.start").alias("window_start"),
@@ -80,35 +83,36 @@ def run_arrival_counts(stream: DataFrame, table_path: str, checkpoint: str,
                        available_now: bool = True, wait: bool = True) -> StreamingQuery:
     """Maintain per-(country, hour, place) arrival counts in an append-only table.
 
-    Late rows update their own window, so no watermark drops them; the
-    state grows with the number of (country, hour, place) keys.  A replayed
-    micro-batch appends the same counts again, which the largest-version
-    read ignores.
+    No state is kept between micro-batches, so late rows count whenever they
+    come.  A replayed micro-batch holds the same reports under the same number,
+    and reading ignores the repetition.
     """
     key = ["country_region", "window_start", "province_state"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("month", F.trunc("window_start", "month"))
+        updates = (arrival_counts(batch).withColumn("batch", F.lit(batch_id).cast("long"))
+                   .withColumn("month", F.trunc("window_start", "month")))
         write_partitioned(updates, table_path, "month", key, mode="append")
 
-    writer = (arrival_counts(stream).writeStream.outputMode("update").foreachBatch(merge)
+    writer = (stream.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return _finish(writer.start(), wait and available_now)
 
 
-def latest_counts(counts: DataFrame) -> DataFrame:
-    """The largest (latest) count of each (country, hour, place) key."""
-    return (counts.groupBy("country_region", "window_start", "province_state")
-            .agg(F.max("n").alias("n")))
+def place_counts(counts: DataFrame) -> DataFrame:
+    """Reports per (country, hour, place) over all micro-batches, each counted once."""
+    key = ["country_region", "window_start", "province_state"]
+    return (counts.groupBy(*key, "batch").agg(F.max("n").alias("n"))
+            .groupBy(*key).agg(F.sum("n").alias("n")))
 
 
 def hourly_arrivals(counts: DataFrame) -> DataFrame:
     """Reports and distinct places per country and arrival hour.
 
-    ``counts`` may hold several versions of a key, as the count table does.
+    ``counts`` holds a row for every key and micro-batch, as the count table does.
     """
-    return latest_counts(counts).groupBy("country_region", "window_start").agg(
+    return place_counts(counts).groupBy("country_region", "window_start").agg(
         F.sum("n").cast("long").alias("n_reports"), F.count(F.lit(1)).alias("n_places"))
 
 
@@ -160,7 +164,7 @@ def report_arrivals_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     table = work_path(spark, "stream_arrivals_table")
     run_arrival_counts(_reports_stream(spark, data_dir), table,
                        work_path(spark, "stream_arrivals_checkpoint"))
-    return hourly_arrivals(spark.read.parquet(table))
+    return hourly_arrivals(spark.read.schema(ARRIVAL_COUNTS).parquet(table))
 
 
 def late_report_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

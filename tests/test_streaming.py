@@ -61,8 +61,10 @@ def test_arrival_counts_restart_without_double_counting(spark, data_root):
     ingest.run_arrival_counts(_stream(spark, reports, incoming), table, ckpt)
     _publish(staged, incoming, [1, 3])
     ingest.run_arrival_counts(_stream(spark, reports, incoming), table, ckpt)
-    got = {(r[0], r[1]): (r[2], r[3])
-           for r in ingest.hourly_arrivals(spark.read.parquet(table)).collect()}
+    # A micro-batch that is written again after a failure changes nothing.
+    counts = spark.read.parquet(table)
+    counts = counts.unionByName(counts.where("batch = 1"))
+    got = {(r[0], r[1]): (r[2], r[3]) for r in ingest.hourly_arrivals(counts).collect()}
     hour = F.date_trunc("hour", "ingested_at")
     want = {(r[0], r[1]): (r[2], r[3]) for r in reports.groupBy("country_region", hour.alias("h"))
             .agg(F.count(F.lit(1)),
