@@ -1,9 +1,9 @@
 """End-to-end jobs: compute a table once, export it and its chart datasets.
 
 Each job writes into ``out_dir`` (by default a fresh folder under the
-shared checkpoint folder) and returns its main table.  Per-country tables
-are small and persisted once so that the export and every chart dataset
-derived from them read the same computed rows.
+shared checkpoint folder) and returns its main table.  That table is written
+once and read back, so the export and every chart dataset derived from it
+share the same rows and no executor memory stays occupied after the job.
 """
 
 from __future__ import annotations
@@ -19,6 +19,13 @@ from epiframe.sources.files import write_csv_export
 from epiframe.sources.tables import query_scan, read_table
 
 
+def _computed(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def epi_table_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge both snapshots, derive rates, export the table and four charts.
 
@@ -27,8 +34,8 @@ def epi_table_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
     as CSV exports with a header and NA for NULL.
     """
     out = out_dir or work_path(spark, "epi_table_job")
-    table = metric_ops.epidemiology_table(read_table(spark, data_dir, "population_snapshot"),
-                                          read_table(spark, data_dir, "case_snapshot")).persist()
+    table = _computed(metric_ops.epidemiology_table(read_table(spark, data_dir, "population_snapshot"),
+                                                    read_table(spark, data_dir, "case_snapshot")), "epi_rates")
     write_csv_export(table.orderBy(F.col("confirmed").desc_nulls_last()), f"{out}/epi_table")
     write_csv_export(charts.top_values(table, "cfr_pct", 20), f"{out}/fatality")
     write_csv_export(charts.top_values(table, "new_cases_per_100k", 20), f"{out}/incidence")
@@ -48,9 +55,9 @@ def summary_metrics_job(spark: SparkSession, data_dir: str,
     windowed trend computation.
     """
     out = out_dir or work_path(spark, "summary_metrics_job")
-    m = metric_ops.country_metrics(read_table(spark, data_dir, "population_snapshot"),
-                                   read_table(spark, data_dir, "case_snapshot"),
-                                   read_table(spark, data_dir, "case_reports")).persist()
+    m = _computed(metric_ops.country_metrics(read_table(spark, data_dir, "population_snapshot"),
+                                             read_table(spark, data_dir, "case_snapshot"),
+                                             read_table(spark, data_dir, "case_reports")), "country_metrics")
     write_csv_export(m, f"{out}/summary_metrics")
     write_csv_export(charts.fatality_chart(m), f"{out}/fatality")
     write_csv_export(charts.incidence_chart(m), f"{out}/incidence")
@@ -78,7 +85,7 @@ def trends_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """
     out = out_dir or work_path(spark, "trends_job")
     summary = trend_ops.trend_summary(trend_ops.daily_trends(trends.series(spark, data_dir)))
-    summary = summary.persist()
+    summary = _computed(summary, "trend_summary")
     write_csv_export(summary, f"{out}/country_summary")
     write_csv_export(trends.trends_of_series_leaders(spark, data_dir),
                      f"{out}/trends_of_series_leaders", single_file=False)
@@ -103,8 +110,8 @@ def sql_reports_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     }
     parts = []
     for name, df in built.items():
-        df = df.persist()
         df.write.mode("errorifexists").parquet(f"{out}/{name}")
+        df = spark.read.schema(df.schema).parquet(f"{out}/{name}")
         cols = [c for c in df.columns if c != "rank"]
         parts.append(df.select(
             F.lit(name).alias("report"), F.col("rank").cast("int").alias("rank"),
