@@ -21,6 +21,8 @@ from epiframe.sources.files import write_partitioned
 
 MONTH = "obs_month"
 CLUSTER = ("country_region", "province_state", "obs_date")
+SCHEMA = """country_region string, province_state string, obs_date date, confirmed long, deaths long,
+    recovered long, active long, who_region string, lat double, long double, ingested_at timestamp, obs_month date"""
 
 
 def with_month(df: DataFrame) -> DataFrame:
@@ -31,20 +33,22 @@ def with_month(df: DataFrame) -> DataFrame:
 def read_versions(spark: SparkSession, path: str) -> DataFrame | None:
     """Every appended version, or None when nothing has been written yet."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.schema(SCHEMA).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def read_series_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table's current rows, one per place and day, with their month.
+def read_series_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table's current rows, one per place and day, with their month; none before the first write.
 
     A filter on ``obs_month`` still prunes partitions: the month is kept as
     a grouping column of the resolution, so the filter reaches the scan.
     """
     versions = read_versions(spark, path)
     if versions is None:
-        return None
+        return spark.createDataFrame([], SCHEMA)
     return current_series(versions.select(*CURRENT_COLUMNS, MONTH), carried=(MONTH,))
 
 
@@ -59,7 +63,6 @@ def upsert_series(spark: SparkSession, batch: DataFrame, path: str) -> None:
 
 def compact_series_table(spark: SparkSession, path: str, new_path: str) -> str:
     """Write the table's current rows, one version per key, to ``new_path``."""
-    current = read_series_table(spark, path)
-    if current is None:
+    if read_versions(spark, path) is None:
         raise ValueError(f"no series table at {path}")
-    return write_partitioned(current, new_path, MONTH, CLUSTER)
+    return write_partitioned(read_series_table(spark, path), new_path, MONTH, CLUSTER)

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from epiframe.functions.dates import parse_report_date
 from epiframe.operators.conform import conform_series
 from epiframe.operators.series import CURRENT_COLUMNS, current_series
+from epiframe.plans import ingest
 from epiframe.sources import files, series_table, tables
 
 
@@ -143,8 +144,6 @@ def test_month_filter_prunes_table_partitions(spark, data_root):
 
 
 def test_export_rewrite_touches_only_its_months(spark, data_root, tmp_path):
-    from epiframe.plans import ingest
-
     reports = _reports(spark, data_root)
     day = parse_report_date("report_date")
     early = reports.where(F.col("ingested_at") < dt.datetime(2020, 6, 1))
@@ -180,3 +179,11 @@ def test_existing_paths_are_never_replaced(spark, data_root, tmp_path):
     with pytest.raises(AnalysisException):
         files.write_csv_export(series.select("country_region"), export)
     assert sorted(os.listdir(compact)) == kept
+
+
+def test_series_table_of_an_empty_source_is_empty(spark, data_root, tmp_path):
+    reports = spark.read.parquet(os.path.join(data_root, "sf0.001", "case_reports.parquet"))
+    reports.limit(0).write.parquet(str(tmp_path / "case_reports.parquet"))
+    assert ingest.series_upsert(spark, str(tmp_path)).count() == 0
+    assert ingest.series_partitioned_export(spark, str(tmp_path)).count() == 0
+    assert series_table.read_series_table(spark, str(tmp_path / "missing")).count() == 0
