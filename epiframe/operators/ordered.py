@@ -70,8 +70,7 @@ def ordered_changes(df: DataFrame, group: Sequence[str], order: Sequence[str],
     # One hash exchange on (group, day) serves both the tails and the final
     # window; the small halo is exchanged the same way so that the union
     # keeps that partitioning.
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    base = df.withColumn(_BUCKET, F.col(day)).repartition(n, *group, _BUCKET)
+    base = df.withColumn(_BUCKET, F.col(day)).repartition(*group, _BUCKET)
 
     # 1. The last `width` rows of each (group, day) bucket.
     bucket_w = Window.partitionBy(*group, _BUCKET).orderBy(*_desc(order))
@@ -104,7 +103,7 @@ def ordered_changes(df: DataFrame, group: Sequence[str], order: Sequence[str],
     # The halo goes first: the left side of a union keeps aliases that fix
     # the output attributes, and keeping the base off that side lets both
     # uses of the base plan the same exchange, which is then shared.
-    both = (halo.repartition(n, *group, _BUCKET)
+    both = (halo.repartition(*group, _BUCKET)
             .unionByName(base.withColumn(_HALO, F.lit(False))))
     out = _windowed(both, [*group, _BUCKET], order, changes, means, width, between, position)
     return out.where(~F.col(_HALO)).drop(_HALO, _BUCKET)
