@@ -21,9 +21,10 @@ def keep_sound(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near-duplicates."""
+    """Keep one document of every group of near-duplicates, and of rows that share a doc_id."""
     first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    # Merging deals the texts by doc_id, so that dropping repeated ids needs no further shuffle.
+    return docs.hint("merge").join(first, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +48,10 @@ STAGES = [("quality rules", keep_sound), ("near-duplicates", keep_distinct), ("s
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of ``sf_dir``, each on what the one before has stored."""
+    """Apply the stages to the documents of ``sf_dir``, each on what the one before has stored.
+
+    Rows without a doc_id are left out: no stage could tell them apart.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))

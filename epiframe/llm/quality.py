@@ -82,29 +82,28 @@ def _vector() -> list[Column]:
 
 def _distance(start: str) -> Column:
     """Squared Mahalanobis distance of x0, x1, ... under the estimate named ``start``."""
-    apart = [F.col(f"x{i}") - F.col(f"{start}_m{i}") for i in range(DIMENSIONS)]
-    return reduce(lambda a, b: a + b, ((1 if i == j else 2) * F.col(f"{start}_p{i}{j}") * apart[i] * apart[j]
-                                       for i, j in PAIRS))
+    return F.expr(" + ".join(
+        f"{1 if i == j else 2} * {start}_p{i}{j} * (x{i} - {start}_m{i}) * (x{j} - {start}_m{j})" for i, j in PAIRS))
+
+
+# Sweeping a symmetric matrix m (row after row) on pivot k; done for every pivot, it leaves the negative inverse.
+SWEEP = """
+    transform(s.m, (v, at) -> case
+        when at div {n} = k and at % {n} = k then -1 / s.m[k * {n} + k]
+        when at div {n} = k or at % {n} = k then v / s.m[k * {n} + k]
+        else v - s.m[at div {n} * {n} + k] * s.m[k * {n} + at % {n}] / s.m[k * {n} + k] end)""".format(n=DIMENSIONS)
 
 
 def _inverted(cells: DataFrame, start: str) -> DataFrame:
-    """Turn covariances c_ij into the inverse's entries p_ij and the log-determinant, by Cholesky factors."""
-    name = lambda kind, i, j: f"{start}_{kind}{i}{j}"
-    total = lambda terms: reduce(lambda a, b: a + b, terms, F.lit(0.0))
-    for j in range(DIMENSIONS):
-        for i in range(j, DIMENSIONS):
-            rest = F.col(name("c", i, j)) - total(F.col(name("l", i, k)) * F.col(name("l", j, k)) for k in range(j))
-            cells = cells.withColumn(name("l", i, j), F.sqrt(rest) if i == j else rest / F.col(name("l", j, j)))
-    for j in range(DIMENSIONS):
-        for i in range(j, DIMENSIONS):
-            value = F.lit(1.0) if i == j else -total(
-                F.col(name("l", i, k)) * F.col(name("v", k, j)) for k in range(j, i))
-            cells = cells.withColumn(name("v", i, j), value / F.col(name("l", i, i)))
-    return cells.select(
-        *CELL, *(f"{start}_m{i}" for i in range(DIMENSIONS)),
-        *(total(F.col(name("v", k, i)) * F.col(name("v", k, j)) for k in range(i, DIMENSIONS)).alias(name("p", i, j))
-          for i, j in PAIRS),
-        total(2 * F.log(name("l", i, i)) for i in range(DIMENSIONS)).alias(f"{start}_det"))
+    """Turn covariances c_ij into the inverse's entries p_ij and the log-determinant, the sum of the pivots' logarithms."""
+    n = DIMENSIONS
+    means = [f"{start}_m{i}" for i in range(n)]
+    matrix = ", ".join(f"{start}_c{max(i, j)}{min(i, j)}" for i in range(n) for j in range(n))
+    swept = cells.selectExpr(*CELL, *means, f"""
+        aggregate(sequence(0, {n - 1}), struct(array({matrix}) as m, 0D as det),
+                  (s, k) -> struct({SWEEP} as m, s.det + ln(s.m[k * {n} + k]) as det)) as swept""")
+    return swept.selectExpr(*CELL, *means, *(f"-swept.m[{i * n + j}] as {start}_p{i}{j}" for i, j in PAIRS),
+                            f"swept.det as {start}_det")
 
 
 def _joined(rows: DataFrame, cells: DataFrame) -> DataFrame:
@@ -141,10 +140,10 @@ def covariance_estimates(vectors: DataFrame, floor: float = 0.25, share: float =
         rows = _joined(rows, limits)
         sums = []
         for s in STARTS:
-            near = lambda value, s=s: F.when(F.col(f"{s}_d") <= F.col(f"{s}_limit"), value)
-            sums += [F.avg(near(F.col(f"x{i}"))).alias(f"{s}_m{i}") for i in range(DIMENSIONS)]
-            sums += [(CONSISTENCY * F.covar_pop(near(F.col(f"x{i}")), near(F.col(f"x{j}"))) + (floor if i == j else 0.0))
-                     .alias(f"{s}_c{i}{j}") for i, j in PAIRS]
+            near = f"filter (where {s}_d <= {s}_limit)"
+            sums += [F.expr(f"avg(x{i}) {near} as {s}_m{i}") for i in range(DIMENSIONS)]
+            sums += [F.expr(f"{CONSISTENCY}D * covar_pop(x{i}, x{j}) {near} + {floor if i == j else 0.0}D as {s}_c{i}{j}")
+                     for i, j in PAIRS]
         moments = stored(rows.groupBy(*CELL).agg(*sums), "moments")
         cells = _joined(_inverted(moments, STARTS[0]), _inverted(moments, STARTS[1]))
     first = F.col(f"{STARTS[0]}_det") <= F.col(f"{STARTS[1]}_det")

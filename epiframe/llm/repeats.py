@@ -31,6 +31,18 @@ SHORT = 40
 SEGMENT = "spread long, key long, digest long, doc_id long, start long, n long"
 
 
+def _repeated(*columns: np.ndarray) -> np.ndarray:
+    """Rows of sorted (key, digest, doc_id, start) whose key and digest stand at an earlier place.
+
+    A row that is listed twice is one place, not a repeat.
+    """
+    key, digest, doc_id, start = columns
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (digest[1:] != digest[:-1])
+    first = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
+    return (doc_id != doc_id[first]) | (start != start[first])
+
+
 def _segments(length: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Segments of every text; a segment equal to an earlier one of its block has digest null."""
@@ -59,8 +71,8 @@ def _segments(length: int):
                 digest = spans.hash(starts, ends + length - 1).view(np.int64)
                 doc_id, start = ids[row + doc[starts]], starts - offsets[doc[starts]]
                 order = np.lexsort((start, doc_id, digest, key))
-                again = np.zeros(len(order), bool)
-                again[order[1:]] = (key[order[1:]] == key[order[:-1]]) & (digest[order[1:]] == digest[order[:-1]])
+                again = np.empty(len(order), bool)
+                again[order] = _repeated(key[order], digest[order], doc_id[order], start[order])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.where(again, doc_id * 1_000_003 + start, key)), pa.array(key), pa.array(digest, mask=again),
                     pa.array(doc_id), pa.array(start), pa.array(ends - starts)],
@@ -80,7 +92,7 @@ def _compare_digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         first = np.append(True, digest[1:] != digest[:-1]) | new_key
         group = np.cumsum(new_key) - 1
         several = np.bincount(group, first)[group] > 1
-        repeated = known | ~first
+        repeated = known | _repeated(group, digest, doc_id, start)
         keep = repeated | several
         yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (key, doc_id, start, n, repeated)],
                                          names=["key", "doc_id", "start", "n", "repeated"])
@@ -188,10 +200,11 @@ def repeated_spans(docs: DataFrame, length: int = 100, key_segments: int = 20_00
     """(doc_id, start, end): byte spans covered by strings of ``length`` bytes that start earlier.
 
     Earlier means in a document of smaller doc_id, or before in the same one; spans
-    may overlap.  Null and short texts have none.  ``doc_id`` must be unique.  Keys with
+    may overlap.  Null and short texts have none.  Rows without a doc_id have no place in the order and
+    take no part; a row that is listed twice counts once, and different texts must not share a doc_id.  Keys with
     more than ``key_segments`` differing segments are split by the suffixes' first bytes.
     """
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
     compared = stored(
         texts.mapInArrow(_segments(length), SEGMENT).repartition("spread").sortWithinPartitions("spread")
         .mapInArrow(_compare_digests, "key long, doc_id long, start long, n long, repeated boolean"), "segments")

@@ -76,12 +76,13 @@ def redacted(docs: DataFrame, found: DataFrame, mask: str = "[secret]") -> DataF
     """``docs`` with each secret of ``found`` (doc_id, spans) replaced by ``mask``; overlapping ones share it."""
     # Going through the spans by start, keep the text before each and skip what an earlier one covered.
     parts = F.aggregate(
-        "spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")),
+        "_secrets", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")),
         lambda done, s: F.struct(
             F.when(s["start"] >= done["at"], F.concat(
                 done["text"], F.expr("text").substr(done["at"] + 1, s["start"] - done["at"]), F.lit(mask)))
             .otherwise(done["text"]).alias("text"),
             F.greatest(done["at"], s["end"]).alias("at")),
         lambda done: F.concat(done["text"], F.expr("text").substr(done["at"] + 1, F.length("text"))))
-    return (docs.join(found.where("size(spans) > 0").dropDuplicates(["doc_id"]), "doc_id", "left")
-            .withColumn("text", F.when(F.col("spans").isNotNull(), parts).otherwise(F.col("text"))).select(*docs.columns))
+    secrets = found.where("size(spans) > 0").dropDuplicates(["doc_id"]).select("doc_id", F.col("spans").alias("_secrets"))
+    return (docs.join(secrets, "doc_id", "left")
+            .withColumn("text", F.when(F.col("_secrets").isNotNull(), parts).otherwise(F.col("text"))).select(*docs.columns))

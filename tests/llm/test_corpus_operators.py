@@ -87,6 +87,15 @@ def test_repeats_match_every_string_compared(docs, none, texts):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_a_row_listed_twice_is_no_repeat_and_one_without_id_stays_whole(spark, texts):
+    long = texts[0]
+    rows = [(1, long), (1, long), (None, long), (2, long)]
+    for parts in (1, 4):  # both rows in one task, and apart
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        found = sorted((r.doc_id or 0, r.n_removed) for r in repeats.remove_repeats(docs).collect())
+        assert found == [(0, 0), (1, 0), (1, 0), (2, len(long.encode()))]
+
+
 def test_repeat_groups_list_all_occurrences():
     found = list(repeats.repeat_groups([b"xabcde", b"yabcdf", b"zabcdf"], [6, 6, 6], 3))
     assert sorted((n, sorted(where)) for n, where in found) == [(4, [(0, 1), (1, 1), (2, 1)]), (5, [(1, 1), (2, 1)])]
@@ -161,7 +170,7 @@ def test_secrets_are_found_and_masked(spark, none):
     # Every credential here is made up for the test.
     texts = {1: 'é password = "abcd1234efgh" end', 2: "token: short", 3: "AKIA" + "Q" * 12 + " x " + "0a" * 16, 4: None, 5: "",
              6: "token=secret: abcdefghijk", 7: "Secret:" + "f" * 40}
-    docs = spark.createDataFrame([(i, t, "s") for i, t in texts.items()], "doc_id long, text string, spans string").drop("spans")
+    docs = spark.createDataFrame([(i, t, "s") for i, t in texts.items()], "doc_id long, text string, spans string")
     found = secrets.scan_secrets(docs, work_path(spark, "ledger"))
     assert {r.doc_id: [tuple(s) for s in r.spans] for r in found.collect()} == {
         1: [("assign", 2, 26)], 2: [], 3: [("access", 0, 16), ("hex", 19, 51)], 4: [], 5: [], 6: [],
