@@ -56,14 +56,16 @@ def daily_trends(series: DataFrame, width: int = 7, split_by_day: bool = True,
     return out.select(*DAILY_TRENDS_COLUMNS, "_pos")
 
 
-def enriched_series(series: DataFrame, width: int = 7, split_by_day: bool = True) -> DataFrame:
+def enriched_series(series: DataFrame, width: int = 7, split_by_day: bool = True,
+                    whole: DataFrame | None = None) -> DataFrame:
     """All series rows with daily new cases and deaths and their 7-row means.
 
     ``new_cases`` is the supplied daily column when any row of the whole
     table has a value (a one-value scalar subquery decides), else the change
-    of confirmed.
+    of confirmed.  Where ``series`` holds only some countries, ``whole`` is the
+    table they were taken from.
     """
-    supplied = series.select(F.max(F.col("new_cases").isNotNull().cast("int"))).scalar()
+    supplied = (series if whole is None else whole).select(F.max(F.col("new_cases").isNotNull().cast("int"))).scalar()
     use_given = F.coalesce(supplied, F.lit(0)) == 1
     prepared = series.withColumnRenamed("new_cases", "_given_cases")
     out = ordered_changes(

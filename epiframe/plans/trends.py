@@ -147,7 +147,7 @@ def trends_of_snapshot_leaders(spark: SparkSession, data_dir: str, k: int = 6) -
     ``k`` countries may appear.
     """
     s = series(spark, data_dir)
-    rows = trends.enriched_series(_semi(s, snapshot_leaders(spark, data_dir, k)))
+    rows = trends.enriched_series(_semi(s, snapshot_leaders(spark, data_dir, k)), whole=s)
     return (rows.where(F.col("obs_date").isNotNull())
             .select("obs_date", "country_region", "new_cases_7d"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # CSV options that make an export read back as the same rows: NULL as NA,
 # quotes escaped by doubling, no trimming of leading or trailing spaces.
@@ -22,23 +23,30 @@ CSV_EXPORT_OPTIONS = {
 }
 
 
+def _text_columns(df: DataFrame) -> list[str]:
+    return [name for name, kind in df.dtypes if kind == "string"]
+
+
 def write_csv_export(df: DataFrame, path: str, single_file: bool = True) -> str:
     """Write ``df`` to the new folder ``path`` as CSV with a header and NA for NULL.
 
     An existing ``path`` is an error, never replaced.  ``single_file`` writes
     one part file, for exports whose size is bounded (reports and chart
-    datasets); large outputs should leave it off.
+    datasets); large outputs should leave it off.  The text ``NA`` is written
+    as ``\\NA``, since a reader cannot tell it from NULL even when it is quoted.
     """
-    out = df.coalesce(1) if single_file else df
+    marked = df.withColumns({c: F.regexp_replace(c, r"\A(\\*NA)\z", r"\\$1") for c in _text_columns(df)})
+    out = marked.coalesce(1) if single_file else marked
     out.write.mode("errorifexists").options(**CSV_EXPORT_OPTIONS).csv(path)
     return path
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read an export written by ``write_csv_export`` with a known schema."""
-    return (spark.read.options(**CSV_EXPORT_OPTIONS).option("mode", "FAILFAST")
+    rows = (spark.read.options(**CSV_EXPORT_OPTIONS).option("mode", "FAILFAST")
             .option("multiLine", "true")
             .schema(schema).csv(path))
+    return rows.withColumns({c: F.regexp_replace(c, r"\A\\(\\*NA)\z", "$1") for c in _text_columns(rows)})
 
 
 def append_table(df: DataFrame, path: str) -> str:

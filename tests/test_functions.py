@@ -114,6 +114,9 @@ def test_supplied_daily_column_is_honoured(spark):
         "new_cases", F.when(F.col("confirmed") == 20, F.lit(99)).cast("long"))
     out = trends.enriched_series(s).orderBy("obs_date")
     assert [r[0] for r in out.select("new_cases").collect()] == [None, 99, None]
+    # Of rows without daily cases alone, the table they come from decides.
+    some = trends.enriched_series(s.where("confirmed <> 20"), whole=s)
+    assert [r[0] for r in some.select("new_cases").collect()] == [None, None]
 
 
 def test_epidemiology_table_guards_negative_new_cases(spark):

@@ -62,14 +62,15 @@ def test_upsert_adds_files_only_to_touched_months_and_removes_none(spark, data_r
 
 
 def test_csv_export_round_trip(spark):
-    # Invented values: infinity, a blank, a quoted comma, a trailing space, an accent.
+    # Invented values: infinity, a blank, a quoted comma, a trailing space, an accent, the mark for NULL, a line break.
     schema = T.StructType([T.StructField("country_region", T.StringType()),
                            T.StructField("ratio", T.DoubleType()),
                            T.StructField("n", T.LongType()),
                            T.StructField("day", T.DateType())])
     data = [("Land, Republic of", float("inf"), 1, dt.date(2020, 1, 2)),
             ("Brunei ", None, None, None), ("Côte", 1.5, 3, dt.date(2020, 12, 31)),
-            ('Say "hi"', 0.0, 0, dt.date(2020, 2, 29))]
+            ('Say "hi"', 0.0, 0, dt.date(2020, 2, 29)), ("NA", 1.0, 4, None), ("\\NA", 1.0, 5, None),
+            ("two\nlines", None, 6, None)]
     df = spark.createDataFrame(data, schema)
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
     files.write_csv_export(df, path)
