@@ -73,11 +73,14 @@ def text_statistics(docs: DataFrame, width: int = 8) -> DataFrame:
 
 
 def _vector() -> list[Column]:
-    """Skewed counts as logarithms, in units where a spread of about 1 is usual."""
+    """Skewed counts as logarithms, in units where a spread of about 1 is usual.
+
+    Repeats count half: one repeated line in a short text is no fault, and many are one by the base rule.
+    """
     words = F.greatest("n_words", F.lit(1))
     share = lambda part, whole: F.log1p(100 * F.col(part) / whole)
     return [F.log(words), 4 * F.log(F.greatest("word_chars", F.lit(1)) / words), share("n_symbols", words),
-            share("n_dup_lines", F.greatest("n_lines", F.lit(1))), share("n_repeat_words", words)]
+            0.5 * share("n_dup_lines", F.greatest("n_lines", F.lit(1))), 0.5 * share("n_repeat_words", words)]
 
 
 def _distance(start: str) -> Column:
@@ -152,7 +155,7 @@ def covariance_estimates(vectors: DataFrame, floor: float = 0.25, share: float =
                                         .alias(f"best_{n}") for n in names)), "estimates")
 
 
-def quality_rules(docs: DataFrame, least_rows: int = 100, limit: float = 100.0) -> DataFrame:
+def quality_rules(docs: DataFrame, least_rows: int = 100, limit: float = 30.0) -> DataFrame:
     """Statistics and verdict for every document of ``docs`` (doc_id, text, lang, source, ...).
 
     ``base_failed``: fewer than 20 words, or over 30% of the words in repeated windows.

@@ -151,6 +151,19 @@ def test_outliers_are_rejected_and_prose_is_kept(spark, none):
     assert quality.quality_rules(none).count() == 0
 
 
+def test_tables_are_rejected_and_one_repeated_line_is_not(spark):
+    pick = random.Random(4)
+    words = lambda n: ["".join(pick.choices("abcdefgh", k=5)) for _ in range(n)]
+    texts = [" ".join(words(pick.randint(60, 200))) for _ in range(400)]
+    for i in range(0, 400, 40):
+        texts[i] = " | ".join(words(50))
+        line = " ".join(words(9))
+        texts[i + 1] = "\n".join([line, " ".join(words(60)), line])
+    rows = [(i, t, "en", "a") for i, t in enumerate(texts)]
+    found = quality.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in found if not r.kept} == set(range(0, 400, 40))
+
+
 def test_mixing_repeats_small_sources_within_the_limit(spark, docs, none):
     rows = [(i, "w " * 10, "big" if i >= 20 else None) for i in range(320)]
     read = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), repetitions=3.0).collect()
