@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from epiframe.llm import (line_dedup, mixing, near_duplicates, packing, permutation_index, quality, repeats, secrets,
-                          token_counts, training_order)
+from epiframe.llm import (line_dedup, mixing, near_duplicates, packing, permutation_index, quality, queries, repeats,
+                          secrets, token_counts, training_order)
 from epiframe.session import work_path
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, component long, start string"
@@ -202,6 +202,13 @@ def test_repeated_lines_keep_their_first_place(spark, none):
     assert line_dedup.drop_repeated_units(none).count() == 0
 
 
+def test_the_line_query_removes_short_lines_and_whole_copies(spark, tmp_path):
+    rows = [(1, "Menu\nown text\n\nend"), (2, "menu\nother"), (3, "Menu\nown text\n\nend"), (4, " \n \nnew")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.text for r in queries.deduplicated_lines(spark, str(tmp_path)).collect()}
+    assert found == {1: rows[0][1], 2: "other", 3: "\n", 4: " \n \nnew"}
+
+
 def test_training_shards_round_trip(spark, docs, none, texts):
     folder = "file://" + work_path(spark, "shards").removeprefix("file:")
     index = training_order.write_training_order(docs, VOCABULARY, folder, key=5, length=64, shard_slots=50).collect()
