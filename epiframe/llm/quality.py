@@ -1,6 +1,6 @@
 """Quality rules: text statistics, and robust multivariate outliers among them.
 
-For every language and source, the regularised minimum covariance determinant
+For every language and source (or the whole language or table, where those are small), the regularised minimum covariance determinant
 describes the bulk of the documents: the mean and covariance of the three
 quarters whose covariance has the smallest determinant.  Documents far from it
 by Mahalanobis distance are rejected.  All of it is built-in expressions.
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.llm.shared import stored
@@ -139,7 +139,9 @@ def covariance_estimates(vectors: DataFrame, floor: float = 0.25, share: float =
         cells = stored(cells, "covariances")
         rows = _joined(vectors, cells).select(*CELL, *(f"x{i}" for i in range(DIMENSIONS)),
                                               *(_distance(s).alias(f"{s}_d") for s in STARTS))
-        limits = rows.groupBy(*CELL).agg(*(F.percentile_approx(f"{s}_d", share, 1000).alias(f"{s}_limit") for s in STARTS))
+        # Stored, so that its size is known and the rows need not be dealt by cell: one cell can hold the whole table.
+        limits = stored(rows.groupBy(*CELL).agg(*(
+            F.percentile_approx(f"{s}_d", share, 1000).alias(f"{s}_limit") for s in STARTS)), "limits")
         rows = _joined(rows, limits)
         sums = []
         for s in STARTS:
@@ -155,29 +157,50 @@ def covariance_estimates(vectors: DataFrame, floor: float = 0.25, share: float =
                                         .alias(f"best_{n}") for n in names)), "estimates")
 
 
+def _pools(counted: DataFrame, least_rows: int) -> DataFrame:
+    """For every language and source, the cell that judges its documents and all cells that they help to estimate.
+
+    A cell is a language and source, a whole language (no source) or the whole table (neither).
+    Structs keep a missing part apart from a null language or source.
+    """
+    sizes = stored(counted.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("rows"))
+                   .withColumn("lang_rows", F.sum("rows").over(Window.partitionBy("lang")))
+                   .withColumn("least", F.min("rows").over(Window.partitionBy("lang"))), "cell-sizes")
+    small_languages = not sizes.where(F.col("lang_rows") < least_rows).isEmpty()
+    lang, source = F.struct("lang"), F.struct("source")
+    cell = lambda used, *parts: F.when(used, F.struct(*(
+        F.when(F.lit(held), part).alias(name) for held, part, name in zip(parts, (lang, source), CELL))))
+    return stored(sizes.select(
+        F.col("lang").alias("_lang"), F.col("source").alias("_source"),
+        F.when(F.col("lang_rows") >= least_rows, lang).alias("cell_lang"),
+        F.when(F.col("rows") >= least_rows, source).alias("cell_source"),
+        F.array_compact(F.array(
+            cell(F.col("rows") >= least_rows, True, True),
+            cell((F.col("lang_rows") >= least_rows) & (F.col("least") < least_rows), True, False),
+            cell(F.lit(small_languages), False, False))).alias("pools")), "cells")
+
+
 def quality_rules(docs: DataFrame, least_rows: int = 100, limit: float = 30.0) -> DataFrame:
     """Statistics and verdict for every document of ``docs`` (doc_id, text, lang, source, ...).
 
     ``base_failed``: fewer than 20 words, or over 30% of the words in repeated windows.
     ``kept``: false for those, else whether the squared distance from the bulk of
     the document's language and source is at most ``limit``.  Null is a language
-    or source of its own.  Combinations with fewer than ``least_rows`` documents share one
-    estimate; where even that has too few, their documents are kept.
+    or source of its own.  Where a language and source have fewer than ``least_rows`` documents
+    that pass the base rule, the whole language describes the bulk, and where that has fewer, the whole
+    table.  A table with fewer has no bulk to speak of: its documents are kept.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     counted = stored(text_statistics(docs).withColumn("base_failed", failed), "statistics")
-    sound = counted.where("not base_failed")
-    sizes = (sound.groupBy("lang", "source").agg(F.count("*").alias("rows")).where(F.col("rows") >= least_rows)
-             .select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.lit(True).alias("large")))
-    own = counted.join(sizes, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
-    # Small combinations meet under a name that no language has: a struct keeps them apart from real values.
+    own = counted.join(_pools(counted, least_rows),
+                       F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")))
     vectors = stored(own.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        F.when(F.col("large"), F.struct("lang")).alias("cell_lang"),
-        F.when(F.col("large"), F.struct("source")).alias("cell_source"),
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", *CELL, "pools",
         *(c.alias(f"x{i}") for i, c in enumerate(_vector()))), "vectors")
-    estimates = covariance_estimates(vectors.where("not base_failed"))
-    enough = vectors.where("not base_failed").groupBy(*CELL).agg((F.count("*") >= least_rows).alias("enough"))
+    sound = (vectors.where("not base_failed").withColumn("pool", F.explode("pools"))
+             .select(*(f"pool.{c}" for c in CELL), *(f"x{i}" for i in range(DIMENSIONS))))
+    estimates = covariance_estimates(sound)
+    enough = sound.groupBy(*CELL).agg((F.count("*") >= least_rows).alias("enough"))
     judged = _joined(vectors, _joined(estimates, enough))
     distance = F.when(F.col("enough"), _distance("best"))
     return judged.select(

@@ -164,6 +164,16 @@ def test_tables_are_rejected_and_one_repeated_line_is_not(spark):
     assert {r.doc_id for r in found if not r.kept} == set(range(0, 400, 40))
 
 
+def test_small_sources_and_languages_are_judged_by_larger_groups(spark):
+    pick = random.Random(5)
+    groups = [("en", "a")] * 300 + [("en", "rare")] * 20 + [("de", None)] * 20 + [(None, "a")] * 10
+    junk = {300, 320, 340}
+    rows = [(i, (" | " if i in junk else " ").join("".join(pick.choices("abcdefgh", k=5)) for _ in range(pick.randint(60, 200))),
+             *group) for i, group in enumerate(groups)]
+    found = quality.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert len(found) == len(rows) and {r.doc_id for r in found if not r.kept} == junk
+
+
 def test_mixing_repeats_small_sources_within_the_limit(spark, docs, none):
     rows = [(i, "w " * 10, "big" if i >= 20 else None) for i in range(320)]
     read = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), repetitions=3.0).collect()
