@@ -45,7 +45,7 @@ def mixing_exponent(shares: DataFrame, entropy: float | None = None, repetitions
 
 
 def mix_sources(docs: DataFrame, entropy: float | None = None, repetitions: float = 4.0, budget: int | None = None,
-                block_rows: int = 10_000, seed: int = 0) -> DataFrame:
+                block_rows: int = 10_000, seed: int = 0, tokens: str | None = None) -> DataFrame:
     """Choose how often each document of ``docs`` (doc_id, text, source, ...) is read.
 
     Sources get weights proportional to their word counts raised to the exponent of
@@ -56,9 +56,13 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, repetitions: floa
     the remaining words.  Returns one row for each reading: doc_id, source, n_words,
     pass, block, position.  A null source is a source of its own.  Documents of a source without words
     are read once.
+
+    ``tokens`` names a column of token counts, as ``token_counts`` returns them, to use in place
+    of words, also as n_words.  Languages written without spaces need it: their texts have hardly any words.
     """
     words = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != ""))
-    counted = stored(docs.select("doc_id", "source", words.cast("long").alias("n_words")), "word-counts")
+    amount = words if tokens is None else F.coalesce(F.col(tokens), F.lit(0))
+    counted = stored(docs.select("doc_id", "source", amount.cast("long").alias("n_words")), "word-counts")
     totals = stored(counted.groupBy("source").agg(F.sum("n_words").alias("words"), F.count("*").alias("rows")), "totals")
     whole = totals.agg(F.sum("words")).first()[0] or 0
     shares = totals.where("words > 0").withColumn("share", F.col("words") / F.lit(float(whole or 1)))

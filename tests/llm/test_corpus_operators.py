@@ -183,6 +183,13 @@ def test_mixing_repeats_small_sources_within_the_limit(spark, docs, none):
     assert mixing.mix_sources(none).count() == 0
 
 
+def test_mixing_weighs_texts_without_spaces_by_their_tokens(spark):
+    rows = [(i, "文" * 10 if i < 50 else "w " * 10, "unspaced" if i < 50 else "spaced", 10) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_tokens long")
+    read = mixing.mix_sources(docs, tokens="n_tokens").collect()
+    assert Counter(r.doc_id for r in read) == Counter(range(100)) and {r.n_words for r in read} == {10}
+
+
 def test_mixing_exponent_meets_an_entropy(spark):
     shares = spark.createDataFrame([(0.7,), (0.2,), (0.1,)], "share double")
     power = np.array([0.7, 0.2, 0.1]) ** mixing.mixing_exponent(shares, entropy=1.0)
