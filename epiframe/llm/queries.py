@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm import (line_dedup, mixing, near_duplicates, packing, permutation_index, quality, repeats, secrets,
-                          token_counts, training_order)
+from epiframe.llm import (exact_dedup, line_dedup, mixing, near_duplicates, packing, permutation_index, quality,
+                          repeats, secrets, token_counts, training_order)
 from epiframe.session import work_path
 
 
@@ -83,3 +83,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")),
                         F.sha2(_listed(of("assign", "access", "hex")), 256).alias("base_sha256"),
                         _listed(F.col("spans")).alias("spans"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stands for its text, equal but for white space."""
+    return exact_dedup.exact_duplicates(documents(spark, data_dir))
