@@ -8,6 +8,8 @@ shuffle; only the per-file summaries aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,7 +114,7 @@ def _iso_date(v: Column) -> Column:
     return F.when(v.rlike(ISO_DATE_REGEX), parse_report_date(v))
 
 
-def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_export_lines(lines: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Strictly parsed series rows and the quarantined lines, with reasons.
 
     A valid line has exactly the ten header fields, a real ``yyyy-MM-dd``
@@ -120,10 +122,11 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     decimal coordinates; empty fields are NULL.  Every other data line goes
     to the quarantine with its line id and the first failing reason.
     Returns ``(rows, quarantine)``; both come from the same split lines.
+    ``keep`` names columns of the lines (``file_name``, ``line_no``) that the rows keep.
     """
     split = _split_data_lines(lines)
     judged = split.withColumn("reason", _strict_reason(F.size("_raw")))
-    rows = judged.where(F.col("reason").isNull()).select(*_typed(_strict_count, _iso_date))
+    rows = judged.where(F.col("reason").isNull()).select(*_typed(_strict_count, _iso_date), *keep)
     quarantine = judged.where(F.col("reason").isNotNull()).select(
         "line_id", "file_name", "line_no", "line", "reason")
     return rows, quarantine

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("case_reports", "report_lines", "population_snapshot", "case_snapshot",
-          "world_daily")
+          "world_daily", "name_reviews")
 
 
 def data_root() -> str:
