@@ -21,6 +21,11 @@ How the halo is found without touching the whole country at once:
    tagged with that next bucket.
 3. Halo rows are unioned in front of their bucket; the final window runs per
    (country, day) and halo rows are dropped afterwards.
+
+One day may itself hold a large share of a country's rows, or all its rows may be undated.
+``split="rows"`` therefore cuts the whole order into ranges of about equal size, wherever that falls,
+and lets each range be a bucket.  It costs a second shuffle and a scan that samples the order, so
+``split="day"`` stays the default for tables whose days fit a task.
 """
 
 from __future__ import annotations
@@ -33,6 +38,7 @@ from pyspark.sql import functions as F
 _HALO = "_halo"
 _BUCKET = "_bucket"
 _RANK = "_tail_rank"
+_ROW = "_row"
 
 
 def _asc(cols: Sequence[str]) -> list[Column]:
@@ -45,12 +51,13 @@ def _desc(cols: Sequence[str]) -> list[Column]:
 
 def ordered_changes(df: DataFrame, group: Sequence[str], order: Sequence[str],
                     changes: dict[str, str], means: dict[str, str], width: int = 7,
-                    split_by_day: bool = True, between: dict[str, Column] | None = None,
+                    split: str | None = "day", between: dict[str, Column] | None = None,
                     position: str | None = None) -> DataFrame:
     """Add lag differences and trailing means in a per-group row order.
 
     ``order`` lists the ordering columns, ascending with NULLs last; its first
-    column is the day used to split groups into buckets.  ``changes`` maps
+    column is the day.  ``split`` cuts groups into buckets by ``day`` or by ``rows``; None keeps each
+    group in one task.  ``changes`` maps
     an output name to the column it differences (value minus the previous
     row's value, NULL on a group's first row or when either is NULL);
     ``means`` maps an output name to a change it averages over the current
@@ -61,16 +68,24 @@ def ordered_changes(df: DataFrame, group: Sequence[str], order: Sequence[str],
     """
     between = between or {}
     group, order = list(group), list(order)
-    if not split_by_day:
+    if split not in ("day", "rows", None):
+        raise ValueError(f"unknown split {split!r}")
+    if split is None:
         return _windowed(df, group, order, changes, means, width, between, position)
 
     day = order[0]
-    rest = order[1:]
-    cols = df.columns
+    if split == "rows":
+        # The row number parts rows that agree in every other column, so that even copies spread over ranges.
+        df, order = df.withColumn(_ROW, F.monotonically_increasing_id()), [*order, _ROW]
+        df = df.repartitionByRange(*_asc([*group, *order])).withColumn(_BUCKET, F.spark_partition_id())
+    else:
+        df = df.withColumn(_BUCKET, F.col(day))
+    rest = order if split == "rows" else order[1:]
+    cols = [c for c in df.columns if c != _BUCKET]
     # One hash exchange on (group, day) serves both the tails and the final
     # window; the small halo is exchanged the same way so that the union
     # keeps that partitioning.
-    base = df.withColumn(_BUCKET, F.col(day)).repartition(*group, _BUCKET)
+    base = df.repartition(*group, _BUCKET)
 
     # 1. The last `width` rows of each (group, day) bucket.
     bucket_w = Window.partitionBy(*group, _BUCKET).orderBy(*_desc(order))
@@ -106,7 +121,7 @@ def ordered_changes(df: DataFrame, group: Sequence[str], order: Sequence[str],
     both = (halo.repartition(*group, _BUCKET)
             .unionByName(base.withColumn(_HALO, F.lit(False))))
     out = _windowed(both, [*group, _BUCKET], order, changes, means, width, between, position)
-    return out.where(~F.col(_HALO)).drop(_HALO, _BUCKET)
+    return out.where(~F.col(_HALO)).drop(_HALO, _BUCKET, _ROW)
 
 
 def _windowed(df: DataFrame, partition: list[str], order: list[str],
@@ -117,7 +132,8 @@ def _windowed(df: DataFrame, partition: list[str], order: list[str],
     extra = []
     if position:
         day = F.col(order[0])
-        extra = [F.struct(day.isNull().alias("undated"), day.alias("day"),
+        bucket = [F.col(_BUCKET)] if _BUCKET in partition else []
+        extra = [F.struct(day.isNull().alias("undated"), day.alias("day"), *bucket,
                           F.row_number().over(w).alias("n")).alias(position)]
     with_changes = df.select("*", *[(F.col(src) - F.lag(src).over(w)).alias(name)
                                     for name, src in changes.items()], *extra)

@@ -38,12 +38,13 @@ ENRICHED_COLUMNS = ["obs_date", "country_region", "province_state", "confirmed",
 DAILY_ORDER = ["obs_date", "province_state", "confirmed", "deaths"]
 
 
-def daily_trends(series: DataFrame, width: int = 7, split_by_day: bool = True,
+def daily_trends(series: DataFrame, width: int = 7, split: str | None = "day",
                  keys: Sequence[str] = ("country_region",)) -> DataFrame:
     """Dated series rows with new cases and 7-row means of new cases and deaths.
 
     ``keys`` tell apart the series that are differenced: the country, or the
-    country and its province.  Only the five columns the result uses are
+    country and its province.  ``split`` says how large groups are cut (see
+    ``ordered_changes``).  Only the five columns the result uses are
     shuffled and sorted.
     """
     dated = (series.where(F.col("obs_date").isNotNull())
@@ -52,18 +53,19 @@ def daily_trends(series: DataFrame, width: int = 7, split_by_day: bool = True,
         dated, keys, [c for c in DAILY_ORDER if c not in keys],
         changes={"new_cases": "confirmed", "_death_change": "deaths"},
         means={"new_cases_7d": "new_cases", "deaths_7d": "_death_change"},
-        width=width, split_by_day=split_by_day, position="_pos")
+        width=width, split=split, position="_pos")
     return out.select(*DAILY_TRENDS_COLUMNS, "_pos")
 
 
-def enriched_series(series: DataFrame, width: int = 7, split_by_day: bool = True,
+def enriched_series(series: DataFrame, width: int = 7, split: str | None = "rows",
                     whole: DataFrame | None = None) -> DataFrame:
     """All series rows with daily new cases and deaths and their 7-row means.
 
     ``new_cases`` is the supplied daily column when any row of the whole
     table has a value (a one-value scalar subquery decides), else the change
     of confirmed.  Where ``series`` holds only some countries, ``whole`` is the
-    table they were taken from.
+    table they were taken from.  Undated rows, of which a country may have any
+    number, are a bucket of their own when split by day; hence the split by rows.
     """
     supplied = (series if whole is None else whole).select(F.max(F.col("new_cases").isNotNull().cast("int"))).scalar()
     use_given = F.coalesce(supplied, F.lit(0)) == 1
@@ -74,7 +76,7 @@ def enriched_series(series: DataFrame, width: int = 7, split_by_day: bool = True
         between={"new_cases": F.when(use_given, F.col("_given_cases"))
                  .otherwise(F.col("_derived_cases"))},
         means={"new_cases_7d": "new_cases", "new_deaths_7d": "new_deaths"},
-        width=width, split_by_day=split_by_day)
+        width=width, split=split)
     return out.select(*ENRICHED_COLUMNS)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epiframe.operators.series import CURRENT_COLUMNS
 from epiframe.plans.trends import series
 from epiframe.session import work_path
-from epiframe.sources import series_table
+from epiframe.sources import month_table, series_table
 from epiframe.sql_text import SQL_CURRENT
 
 
@@ -25,15 +25,12 @@ def series_partitioned_export(spark: SparkSession, data_dir: str,
                               path: str | None = None) -> DataFrame:
     """Write the current series partitioned by observation month; read it back.
 
-    Exporting newer reports into an existing export adds files only to the
-    months they touch, and the read resolves every place and day to its
-    latest restatement, so those months show the newer values while the
-    other months stay as they were; no file is removed.
+    Exporting newer reports into an existing export replaces the months they
+    touch and leaves the others as they were.
     """
     path = path or work_path(spark, "series_by_month")
-    series_table.upsert_series(spark, series(spark, data_dir), path)
-    return series_table.read_series_table(spark, path).select(*CURRENT_COLUMNS,
-                                                              series_table.MONTH)
+    month_table.write_months(spark, series(spark, data_dir), path)
+    return month_table.read_months(spark, path)
 
 
 SERIES_PARTITIONED_EXPORT_SQL = (

@@ -28,18 +28,19 @@ def _rows(seed, n=3000):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-@pytest.mark.parametrize("width", [1, 3, 7])
-def test_split_equals_single_window(spark, seed, width):
+@pytest.mark.parametrize("width", [1, 7])
+@pytest.mark.parametrize("split", ["day", "rows"])
+def test_split_equals_single_window(spark, seed, width, split):
     df = spark.createDataFrame(_rows(seed), SCHEMA)
     kwargs = dict(group=["g"], order=["day", "p", "v", "w"],
                   changes={"dv": "v"}, means={"mv": "dv"}, width=width)
-    split = ordered_changes(df, split_by_day=True, **kwargs)
-    whole = ordered_changes(df.repartition(3), split_by_day=False, **kwargs)
+    parts = ordered_changes(df, split=split, **kwargs)
+    whole = ordered_changes(df.repartition(3), split=None, **kwargs)
 
     def key(r):
         return tuple((x is None, x if x is not None else 0) for x in r)
 
-    a = sorted([tuple(r) for r in split.select("g", "day", "p", "v", "w", "dv", "mv").collect()],
+    a = sorted([tuple(r) for r in parts.select("g", "day", "p", "v", "w", "dv", "mv").collect()],
                key=key)
     b = sorted([tuple(r) for r in whole.select("g", "day", "p", "v", "w", "dv", "mv").collect()],
                key=key)
@@ -47,3 +48,25 @@ def test_split_equals_single_window(spark, seed, width):
     for x, y in zip(a, b):
         assert x[:6] == y[:6]
         assert (x[6] is None and y[6] is None) or abs(x[6] - y[6]) < 1e-9
+
+
+@pytest.fixture
+def whole_partitions(spark):
+    """Small partitions stay apart, as large ones would."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_rows_of_one_hot_day_spread_over_tasks(spark, whole_partitions):
+    # Half of the rows share one day and half have none; many are exact copies.
+    rows = [("hot", day, "x", n % 50, 1) for n in range(4000) for day in (dt.date(2020, 1, 1), None)]
+    df = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    kwargs = dict(group=["g"], order=["day", "p", "v", "w"], changes={"dv": "v"}, means={"mv": "dv"}, position="at")
+    found = ordered_changes(df, split="rows", **kwargs)
+    sizes = [r["count"] for r in found.groupBy("at._bucket").count().collect()]
+    assert len(sizes) > 4 and max(sizes) < len(rows) / 3
+    plain = lambda d: sorted((str(r.day), r.v, str(r.dv), round(r.mv or 0, 9)) for r in d.collect())
+    assert plain(found) == plain(ordered_changes(df, split=None, **kwargs))
+    ends = [(r.at, r.v) for r in found.where("day is null").collect()]
+    assert max(ends)[1] == 49 and min(ends)[1] == 0

@@ -1,6 +1,7 @@
 """The keyed series table, month partitions, CSV round trips and JDBC reads."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -13,7 +14,7 @@ from epiframe.functions.dates import parse_report_date
 from epiframe.operators.conform import conform_series
 from epiframe.operators.series import CURRENT_COLUMNS, current_series
 from epiframe.plans import ingest
-from epiframe.sources import files, series_table, tables
+from epiframe.sources import files, month_table, series_table, tables
 
 
 def _reports(spark, data_root):
@@ -154,13 +155,13 @@ def test_export_rewrite_touches_only_its_months(spark, data_root, tmp_path):
     march_rows.write.parquet(str(second / "case_reports.parquet"))
     path = str(tmp_path / "export")
     ingest.series_partitioned_export(spark, str(first), path)
-    months = lambda: {d: sorted(os.listdir(os.path.join(path, d)))
-                      for d in os.listdir(path) if d.startswith("obs_month=")}
+    months = lambda: {str(m): glob.glob(f"{path}/data/written={written}/obs_month={m}/*.parquet")
+                      for m, (_, written) in month_table.read_manifest(spark, path).items()}
     before = months()
     got = ingest.series_partitioned_export(spark, str(second), path)
     after = months()
-    assert {d for d in after if before.get(d) != after[d]} == {"obs_month=2020-03-01"}
-    assert all(set(before[d]) <= set(after[d]) for d in before)
+    assert {d for d in after if before.get(d) != after[d]} == {"2020-03-01"}
+    assert all(os.path.exists(f) for files_of_month in before.values() for f in files_of_month)
     both = conform_series(early.unionByName(march_rows))
     assert _sorted(got) == _sorted(current_series(both))
 
