@@ -63,8 +63,8 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without the lines, however short, that an earlier document holds, and where those stood."""
-    return line_dedup.drop_repeated_units(documents(spark, data_dir), least_words=1)
+    """Documents without the passages of 20 words or more, by whole sentences, that an earlier document holds."""
+    return line_dedup.drop_repeated_units(documents(spark, data_dir), "sentence", least_words=20, joined=True)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -219,11 +219,12 @@ def test_repeated_lines_keep_their_first_place(spark, none):
     assert line_dedup.drop_repeated_units(none).count() == 0
 
 
-def test_the_line_query_removes_short_lines_and_whole_copies(spark, tmp_path):
-    rows = [(1, "Menu\nown text\n\nend"), (2, "menu\nother"), (3, "Menu\nown text\n\nend"), (4, " \n \nnew")]
+def test_the_line_query_removes_long_passages_and_whole_copies(spark, tmp_path):
+    text = "Menu\n" + "\n".join(f"made-up line {k} of the text" for k in range(6)) + "\n\nend"
+    rows = [(1, text), (2, "menu\nother"), (3, text), (4, " \n \nnew")]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     found = {r.doc_id: r.text for r in queries.deduplicated_lines(spark, str(tmp_path)).collect()}
-    assert found == {1: rows[0][1], 2: "other", 3: "\n", 4: " \n \nnew"}
+    assert found == {1: text, 2: "menu\nother", 3: "", 4: " \n \nnew"}
 
 
 def test_training_shards_round_trip(spark, docs, none, texts):
