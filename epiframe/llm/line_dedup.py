@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +22,22 @@ def _digest(text: bytes) -> bytes:
     return hashlib.blake2b(text, digest_size=16).digest()
 
 
+def _runs(words: list[int], least: int) -> list[tuple[int, int]]:
+    """First and last of every shortest run of units that holds ``least`` words, from its first or from its last on.
+
+    Both are needed: of a passage that returns, some run begins with its first unit and another ends with its last.
+    """
+    total, runs, first = [0, *accumulate(words)], set(), 0
+    for last in range(len(words)):
+        # ``first`` is the first unit from which no run ends before ``last``.
+        while first <= last and total[last + 1] - total[first] >= least:
+            runs.add((first, last))
+            first += 1
+        if first:  # the latest unit from which a run reaches this one
+            runs.add((first - 1, last))
+    return sorted(runs)
+
+
 def _units(unit: str, least_words: int, joined: bool):
     def found(text: str) -> Iterator[tuple[int, int, bytes]]:
         """Start, end and digest of every unit, or of every run of units, that has enough words."""
@@ -32,15 +49,8 @@ def _units(unit: str, least_words: int, joined: bool):
         if not joined:
             yield from (u[:3] for u in units)
             return
-        last, words = 0, 0
-        for first, (start, _, _, count) in enumerate(units):
-            while words < least_words and last < len(units):
-                words += units[last][3]
-                last += 1
-            if words < least_words:
-                return
-            yield start, units[last - 1][1], _digest(b"".join(u[2] for u in units[first:last]))
-            words -= count
+        for first, last in _runs([u[3] for u in units], least_words):
+            yield units[first][0], units[last][1], _digest(b"".join(u[2] for u in units[first:last + 1]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -16,10 +16,11 @@ def plain(texts, least):
     for doc, text in sorted(texts.items()):
         units = [(m.start(), m.end(), m[0].casefold().split()) for m in re.finditer(r"[^\n.!?]+[.!?]*", text or "")]
         units, gone = [u for u in units if u[2]], set()
-        for i in range(len(units)):
-            j = next((j for j in range(i, len(units)) if sum(len(u[2]) for u in units[i:j + 1]) >= least), None)
-            if j is not None:
-                owner, end = first.setdefault(tuple(map(tuple, (u[2] for u in units[i:j + 1]))), (doc, units[j][1]))
+        words = lambda i, j: sum(len(u[2]) for u in units[i:j + 1])
+        pairs = [(i, j) for i in range(len(units)) for j in range(i, len(units)) if words(i, j) >= least]
+        for i, j in pairs:  # the shortest of those with the same first or the same last unit
+            if words(i, j - 1) < least or words(i + 1, j) < least:
+                owner, end = first.setdefault(tuple(tuple(u[2]) for u in units[i:j + 1]), (doc, units[j][1]))
                 if owner != doc or end <= units[i][0]:
                     gone.update(range(units[i][0], units[j][1]))
         removed[doc] = gone
@@ -34,7 +35,7 @@ def texts():
     shared = [pick.choice([" ", "\n"]).join(said() for _ in range(6)) for _ in range(5)]
     found = {n: pick.choice([" ", "\n", "\n\n"]).join(pick.choice([said(), said(), pick.choice(shared)]) for _ in range(8))
              for n in range(60)}
-    return found | {90: None, 91: "", 92: "\n\n", 93: "Same words here. " * 400, 94: "x " * 60_000, 95: found[3],
+    return found | {90: None, 91: "", 92: "\n\n", 93: "Same words here. " * 40, 94: "x " * 60_000, 95: found[3],
                     96: found[3].upper(), 97: "?!. .", 98: "Same words here.\n" * 3}
 
 
