@@ -57,9 +57,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as shards in training order and return the index of sequences."""
-    folder = work_path(spark, "shards")
     return training_order.write_training_order(documents(spark, data_dir), vocabulary("word_bpe_49k.json"),
-                                               folder if ":" in folder else f"file://{folder}")
+                                               work_path(spark, "shards"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

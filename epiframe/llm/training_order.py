@@ -42,18 +42,34 @@ def permuted(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
 
 
 def _sequences(tokenizer_path: str, length: int, end_id: int):
+    names = ["doc_ids", "starts", "lengths", "ids"]
+    types = [pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cut the ids of a task's documents, one after the other, into sequences; only the last may be short."""
+        parts, filled, rows = [], 0, []
+
+        def close():
+            docs, starts, ids = zip(*parts)
+            rows.append((docs, starts, [len(x) // 2 for x in ids], b"".join(ids)))
+
         for batch in batches:
-            rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(),
                                    piece_cache(tokenizer_path).encode(batch.column(1).fill_null("").to_pylist())):
-                ids = np.append(np.frombuffer(ids, "<u4"), end_id).astype("<u2")
-                rows += [(doc_id, piece, min(length, len(ids) - at), ids[at:at + length].tobytes())
-                         for piece, at in enumerate(range(0, len(ids), length))]
-            columns = list(zip(*rows)) or [()] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
-                names=["doc_id", "piece", "n_tokens", "ids"])
+                ids = np.append(np.frombuffer(ids, "<u4"), end_id).astype("<u2").tobytes()
+                at = 0
+                while at < len(ids):
+                    part = ids[at:at + 2 * (length - filled)]
+                    parts.append((doc_id, at // 2, part))
+                    at, filled = at + len(part), filled + len(part) // 2
+                    if filled == length:
+                        close()
+                        parts, filled = [], 0
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 4, types)], names=names)
+            rows = []
+        if parts:
+            close()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
     return run
 
 
@@ -87,21 +103,28 @@ def _write_shards(folder: str, stride: int, shard_slots: int):
     return run
 
 
+PARTS = "doc_ids array<long>, starts array<long>, lengths array<int>"
+
+
 def write_training_order(docs: DataFrame, tokenizer_path: str, folder: str, key: int = 0, length: int = 256,
                          end_id: int = 1, shard_slots: int = 16_384) -> DataFrame:
     """Write every document of ``docs`` (doc_id, text, ...) to shards in ``folder``, and return the index.
 
-    A document's ids and ``end_id`` are cut into sequences of ``length`` unsigned 16-bit
-    ids; a shorter last one is filled up with zero bytes.  A null text is empty.  ``folder`` is a URI that all
-    executors reach.  The index has a row for every sequence: slot, shard, doc_id, piece,
-    n_tokens, byte_offset and ids_crc32 (without the filling).
+    Documents follow each other, each ended by ``end_id``, in sequences of ``length`` unsigned 16-bit ids.
+    Only each task's last sequence may be shorter; it is filled up with zero bytes.  A null text is empty.
+    ``folder`` is a URI that all executors reach.
+
+    The index has a row for every sequence: its slot, shard and byte_offset, ids_crc32 (without the filling),
+    and the parts of documents in it: their doc_ids, starts (ids of the document before the part) and lengths.
+    The shards are complete when this function returns.
     """
+    if piece_cache(tokenizer_path).tokenizer.get_vocab_size() > 2**16:
+        raise ValueError("ids of more than 65,536 tokens do not fit 16 bits")
     system, root = fs.FileSystem.from_uri(folder)
     system.create_dir(root)
-    sequences = stored(
-        docs.select("doc_id", "text").mapInArrow(_sequences(tokenizer_path, length, end_id),
-                                                 "doc_id long, piece int, n_tokens int, ids binary")
-        .withColumn("row", F.monotonically_increasing_id()), "sequences")
+    sequences = stored(docs.select("doc_id", "text").mapInArrow(_sequences(tokenizer_path, length, end_id),
+                                                                f"{PARTS}, ids binary")
+                       .withColumn("row", F.monotonically_increasing_id()), "sequences")
     # A row's number is its place in its partition after all rows of the partitions before.
     part = F.shiftright("row", 33)
     sizes = sequences.groupBy(part.alias("part")).agg(F.count("*").alias("rows"))
@@ -110,10 +133,11 @@ def write_training_order(docs: DataFrame, tokenizer_path: str, folder: str, key:
     # One row for each partition of the stored table, so it is small enough to broadcast.
     numbered = (sequences.withColumn("part", part).join(F.broadcast(before), "part")
                 .select((F.col("before") + F.col("row").bitwiseAND((1 << 33) - 1)).alias("number"), "total",
-                        "doc_id", "piece", "n_tokens", "ids"))
-    return (numbered.mapInArrow(_slots(key), "slot long, doc_id long, piece int, n_tokens int, ids binary")
-            .withColumn("shard", F.floor(F.col("slot") / shard_slots))
-            # A shard is a range of slots, so dealing whole shards needs no sample of the rows.
-            .repartition("shard").sortWithinPartitions("shard", "slot")
-            .mapInArrow(_write_shards(folder, 2 * length, shard_slots),
-                        "slot long, doc_id long, piece int, n_tokens int, shard long, byte_offset long, ids_crc32 long"))
+                        "doc_ids", "starts", "lengths", "ids"))
+    index = (numbered.mapInArrow(_slots(key), f"slot long, {PARTS}, ids binary")
+             .withColumn("shard", F.floor(F.col("slot") / shard_slots))
+             # A shard is a range of slots, so dealing whole shards needs no sample of the rows.
+             .repartition("shard").sortWithinPartitions("shard", "slot")
+             .mapInArrow(_write_shards(folder, 2 * length, shard_slots),
+                         f"slot long, {PARTS}, shard long, byte_offset long, ids_crc32 long"))
+    return stored(index, "shard-index")

@@ -235,12 +235,23 @@ def test_training_shards_round_trip(spark, docs, none, texts):
     for r in index:
         with open(f"{folder.removeprefix('file://')}/shard-{r.shard:08d}.bin", "rb") as shard:
             shard.seek(r.byte_offset)
-            found[r.doc_id][r.piece] = np.frombuffer(shard.read(128), "<u2")[:r.n_tokens].tolist()
+            ids = np.frombuffer(shard.read(128), "<u2")
+        assert zlib.crc32(ids[:sum(r.lengths)].tobytes()) == r.ids_crc32
+        for doc_id, start, end, n in zip(r.doc_ids, r.starts, np.cumsum(r.lengths), r.lengths):
+            found[doc_id][start] = ids[end - n:end].tolist()
+    assert sum(sum(r.lengths) < 64 for r in index) <= 3  # one for each partition of the documents
     for i, t in texts.items():
         assert sum((x for _, x in sorted(found[i].items())), []) == [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1]
     assert training_order.write_training_order(none, VOCABULARY, folder + "-none").count() == 0
 
 
+def test_training_shards_query_writes_every_token(spark, data_root):
+    index = queries.training_shards(spark, f"{data_root}/sf0.001")
+    lengths = index.select(F.explode(F.arrays_zip("doc_ids", "lengths")).alias("p")).groupBy("p.doc_ids").agg(F.sum("p.lengths"))
+    packed = queries.packed_sequences(spark, f"{data_root}/sf0.001").groupBy("doc_id").agg(F.sum("length"))
+    assert sorted(map(tuple, lengths.collect())) == sorted(map(tuple, packed.collect()))
+
+
 @pytest.mark.parametrize("total", [1, 2, 3, 17, 1000])
 def test_slots_are_a_permutation(total):
     assert sorted(training_order.permuted(np.arange(total), total, 9)) == list(range(total))
