@@ -1,14 +1,16 @@
-"""Jobs that keep the series' past and check reports before they are used."""
+"""Jobs that keep the series' past and check its reports and counts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.operators import history
+from epiframe.operators.outliers import unusual_counts
+from epiframe.plans import current
 from epiframe.plans.trends import series
 from epiframe.session import work_path
 from epiframe.sources.tables import read_table
-from epiframe.sql_text import SQL_PARSE_DATE, SQL_SERIES
+from epiframe.sql_text import SQL_CURRENT, SQL_PARSE_DATE, SQL_SERIES
 
 
 def series_history_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,3 +58,28 @@ WITH j AS (
 r AS (SELECT country_region, unnest(['no_date', 'future_date', 'no_confirmed', 'negative_count', 'outcomes_exceed_cases',
                                      'active_mismatch']) AS rule, unnest(broken) AS broken FROM j)
 SELECT country_region, rule, count(*) AS n_reports, count(*) FILTER (WHERE broken) AS n_broken FROM r GROUP BY ALL"""
+
+
+def unusual_counts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List daily counts that look like typing errors, backlogs or corrections.
+
+    Writes the list to ``unusual_counts`` for people to review, and returns it.
+    """
+    path = f"{out_dir or work_path(spark, 'unusual_counts_job')}/unusual_counts"
+    rows = unusual_counts(current.place_daily_changes(spark, data_dir))
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+SQL_UNUSUAL_COUNTS = f"""
+WITH c AS (SELECT country_region, province_state, obs_date, confirmed, confirmed - lag(confirmed) OVER (
+             PARTITION BY country_region, province_state ORDER BY obs_date) AS new_cases FROM ({SQL_CURRENT}) s),
+n AS (SELECT a.*, b.new_cases AS x FROM c a JOIN c b ON a.country_region = b.country_region
+        AND a.province_state IS NOT DISTINCT FROM b.province_state AND abs(a.obs_date - b.obs_date) BETWEEN 1 AND 14
+      WHERE a.new_cases IS NOT NULL AND b.new_cases IS NOT NULL),
+m AS (SELECT *, median(x) OVER (PARTITION BY country_region, province_state, obs_date) AS usual_new_cases FROM n),
+s AS (SELECT country_region, province_state, obs_date, confirmed, new_cases, usual_new_cases,
+             greatest(median(abs(x - usual_new_cases)), 1.0) AS usual_spread
+      FROM m GROUP BY ALL HAVING count(*) >= 14)
+SELECT *, (new_cases - usual_new_cases) / usual_spread AS score FROM s
+WHERE abs((new_cases - usual_new_cases) / usual_spread) > 10"""
