@@ -1,42 +1,73 @@
 """Nearest neighbours through a permutation index.
 
-Every vector is described by the order of its nearest pivots and posted in the
-inverted file of each of them.  A query reads the files of its own nearest pivots,
-which add up to the footrule distance between the two orders; the vectors of
-smallest distance are ranked again by their true inner products.
-
-The table is cut into shards with an index each, and the queries into blocks;
-every block meets every shard, and only the best of each shard leave it.
+Every vector is described by the order of its nearest pivots and posted in their
+inverted files.  Its very nearest pivot also decides which shard holds it, so that a query
+is sent only to the shards of the pivots nearest to itself.  There the inverted files of the
+query's pivots add up to the footrule distance between the two orders, and the
+vectors within a limit are ranked again by their true inner products.
+
+How many pivots' shards a query reads, and up to which distance vectors are ranked again, is
+measured: for a sample of queries, the true neighbours are found by comparing all vectors, and
+both limits are set where they miss few of these.  Clustered vectors need few shards;
+evenly spread ones have no near part of the table, and a query then reads most of it.
+
+The largest inner product is not the smallest angle when lengths differ.  So vectors get one more
+component that brings all to the same length, and queries a zero there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiframe.llm.shared import stored
+
 MATCH = "query_id long, vec_id long, score double"
 
 
-def _order(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
-    """Place of every pivot in each vector's order of nearest pivots; ``prefix`` for those beyond it."""
-    nearest = np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :prefix]
-    places = np.full((len(vectors), len(pivots)), prefix, np.int16)
-    np.put_along_axis(places, nearest, np.arange(nearest.shape[1], dtype=np.int16)[None, :], axis=1)
-    return places
+def levelled(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """Vectors scaled by ``longest``, with a component more that makes all lengths one."""
+    scaled = vectors.astype(np.float64) / longest
+    return np.column_stack([scaled, np.sqrt(np.maximum(0.0, 1.0 - (scaled * scaled).sum(axis=1)))])
+
+
+def pivot_orders(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
+    """The ``prefix`` nearest pivots of each vector, nearest first; vectors may lack the last component."""
+    rows = max(1, 4_000_000 // len(pivots))
+    towards = pivots[:, :vectors.shape[1]].T
+    return np.concatenate([np.argsort(-(vectors[k:k + rows] @ towards), axis=1, kind="stable")[:, :prefix]
+                           for k in range(0, max(1, len(vectors)), rows)])
+
 
+class InvertedFiles:
+    """For every pivot, the vectors that have it among their nearest, and at which place."""
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    def __init__(self, orders: np.ndarray, n_pivots: int):
+        self.size, self.prefix = orders.shape
+        by_pivot = np.argsort(orders, axis=None, kind="stable")
+        self.rows, self.places = by_pivot // self.prefix, (by_pivot % self.prefix).astype(np.int32)
+        self.starts = np.searchsorted(orders.ravel()[by_pivot], np.arange(n_pivots + 1))
+
+    def footrule(self, order: np.ndarray) -> np.ndarray:
+        """Distance of every vector's order from ``order``; a pivot missing in one stands at its end."""
+        distance = np.full(self.size, self.prefix * (self.prefix + 1), np.int32)
+        for place, pivot in enumerate(order.tolist()):
+            file = slice(self.starts[pivot], self.starts[pivot + 1])
+            there = self.places[file]
+            distance[self.rows[file]] += np.abs(there - place) - (self.prefix - there) - (self.prefix - place)
+        return distance
 
 
 def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, pivots: np.ndarray,
-                 prefix: int, k: int, share: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+                 longest: float, prefix: int, k: int, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(query ids, vector ids, inner products) of each query's best ``k`` in one shard, itself left out.
 
+    Ranks the vectors within the footrule distance ``limit`` again, and at least the k + 1 nearest.
     Equal vectors share one entry of the index, with their k + 1 smallest ids.
     """
     order = np.lexsort((ids, *vectors.T))
@@ -44,17 +75,11 @@ def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     first = np.flatnonzero(np.append(True, (vectors[1:] != vectors[:-1]).any(axis=1)))
     copies = np.diff(np.append(first, len(ids)))
     distinct = vectors[first]
-    places = _order(_unit(distinct), pivots, prefix)
-    files = [np.flatnonzero(places[:, p] < prefix) for p in range(len(pivots))]
-    postings = [places[f, p].astype(np.int32) for p, f in enumerate(files)]
-    ranked = min(len(distinct), max(1000, int(share * len(distinct))))
-    for query_id, query, own in zip(query_ids, queries, _order(_unit(queries), pivots, prefix)):
-        # Against an absent pivot, which counts as standing at the end of the prefix.
-        footrule = np.zeros(len(distinct), np.int32)
-        for p in np.flatnonzero(own < prefix).tolist():
-            at = int(own[p])
-            footrule[files[p]] += np.abs(postings[p] - at) - (prefix - postings[p]) - (prefix - at)
-        near = np.argpartition(footrule, ranked - 1)[:ranked]
+    files = InvertedFiles(pivot_orders(levelled(distinct, longest), pivots, prefix), len(pivots))
+    least = min(k, len(distinct) - 1)
+    for query_id, query, own in zip(query_ids, queries, pivot_orders(queries.astype(np.float64), pivots, prefix)):
+        footrule = files.footrule(own)
+        near = np.flatnonzero(footrule <= max(limit, np.partition(footrule, least)[least]))
         scores = (distinct[near].astype(np.float64) * query.astype(np.float64)).sum(axis=1)
         best = np.argsort(-scores, kind="stable")[:k + 1]
         best = np.flatnonzero(scores >= scores[best[-1]])
@@ -65,39 +90,105 @@ def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
         yield np.full(len(top), query_id), found[top], score[top]
 
 
+def _measured(trial_ids: np.ndarray, trials: np.ndarray, pivots: np.ndarray, longest: float, prefix: int, k: int) -> Callable:
+    """Of every batch, the nearest vectors of each trial query, with what the index needs to find them."""
+    ranks = np.argsort(pivot_orders(trials, pivots, len(pivots)), axis=1)
+    orders = pivot_orders(trials, pivots, prefix)
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids, vectors = batch["id"].to_numpy(), np.stack(batch["vector"]).astype(np.float64)
+            scores = np.where(ids[:, None] == trial_ids, -np.inf, vectors @ trials.T)
+            for q, order in enumerate(orders):
+                best = np.argsort(-scores[:, q], kind="stable")[:k]
+                best = best[scores[best, q] > -np.inf]
+                theirs = pivot_orders(levelled(vectors[best], longest), pivots, prefix)
+                yield pd.DataFrame({"query": q, "id": ids[best], "score": scores[best, q],
+                                    "files": ranks[q][theirs[:, 0]] + 1,
+                                    "distance": InvertedFiles(theirs, len(pivots)).footrule(order)})
+    return run
+
+
 def nearest_neighbours(table: DataFrame, queries: Column, k: int = 20, id_column: str = "vec_id",
-                       vector_column: str = "embedding", n_pivots: int = 256, prefix: int = 64, share: float = 0.1,
-                       shard_rows: int = 10_000, block_rows: int = 1_000) -> DataFrame:
+                       vector_column: str = "embedding", prefix: int = 64, missed: float = 0.03, n_trials: int = 128,
+                       shard_rows: int = 10_000, block_rows: int = 20_000) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` rows of largest inner product for each row that meets ``queries``.
 
-    A query is no candidate of its own; ties go to the smaller id.  Vectors that are null, zero,
-    of another length than most, or hold null or non-finite parts take no part.  The index
-    ranks ``share`` of each shard again, at least 1,000 vectors; pivots are ``n_pivots``
-    vectors chosen by hash.  Ids must be unique.
+    A query is no candidate of its own; ties go to the smaller id.  Rows without id and vectors that are
+    null, zero, of another length than most, or hold null or non-finite parts take no part.  Ids must be
+    unique.  Pivots are vectors chosen by hash, about twice the square root of the table's rows.  The
+    limits of the search are set so that ``n_trials`` queries, chosen by hash too, miss at most the share
+    ``missed`` of their true neighbours.  Tasks compare about ``shard_rows`` vectors with up to ``block_rows`` queries.
     """
     vector = F.col(vector_column)
-    sound = (table.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"), queries.alias("asks"))
-             .where(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    sound = (table.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"),
+                          F.coalesce(queries, F.lit(False)).alias("asks"))
+             .where(F.col("id").isNotNull()
+                    & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                     & F.exists("vector", lambda x: x != 0)))
-    sizes = sound.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("rows"), F.count_if("asks").alias("asking"))
-    usual = sizes.orderBy(F.desc("rows"), "size").first()
-    size, rows, asking = usual or (0, 0, 0)
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    usual = (sound.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("rows"), F.max(square).alias("square"))
+             .orderBy(F.desc("rows"), "size").first())
+    if usual is None:
+        return table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    size, rows, longest = usual.size, usual.rows, math.sqrt(usual.square)
     sound = sound.where(F.size("vector") == size)
-    sample = sound.orderBy(F.xxhash64("id"), "id").limit(4 * n_pivots).select("vector").collect()
-    pivots = _unit(np.array(list(dict.fromkeys(tuple(r.vector) for r in sample))[:n_pivots], np.float64).reshape(-1, size or 1))
-    shards, blocks = max(1, -(-rows // shard_rows)), max(1, -(-asking // block_rows))
-
-    def search(key: tuple, base: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        if not len(base) or not len(asked):
+    n_pivots = 2 * math.isqrt(rows) + 1
+    by_hash = lambda df, n: df.orderBy(F.xxhash64("id"), "id").limit(n).select("id", "vector").collect()
+    sample = np.array(list(dict.fromkeys(tuple(r.vector) for r in by_hash(sound, 2 * n_pivots)))[:n_pivots])
+    pivots, trials = levelled(sample, longest), by_hash(sound.where("asks"), n_trials)
+    prefix = min(prefix, len(pivots))
+    if not trials:
+        return table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+
+    def posted(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield batch.assign(pivot=pivot_orders(levelled(np.stack(batch["vector"]), longest), pivots, 1)[:, 0])
+
+    kind = sound.schema["vector"].dataType.simpleString()
+    index = stored(sound.mapInPandas(posted, f"id long, vector {kind}, asks boolean, pivot int"), "pivot-index")
+    measure = _measured(np.array([r.id for r in trials]), np.array([r.vector for r in trials], np.float64), pivots, longest,
+                        prefix, k)
+    nearest = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    reach = (index.select("id", "vector").mapInPandas(measure, "query int, id long, score double, files int, distance int")
+             .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+             .agg(*[F.ceil(F.percentile(c, F.lit(1 - missed / 2))).alias(c) for c in ("files", "distance")]).first())
+    n_files, limit = reach.files or len(pivots), reach.distance or 0
+
+    # Pivots' vectors lie one after another and are cut into shards of equal size, large files into several.
+    held = np.zeros(len(pivots), np.int64)
+    for r in index.groupBy("pivot").count().collect():  # one row for each pivot
+        held[r.pivot] = r["count"]
+    starts = np.cumsum(held) - held
+    rows_each = -(-rows // -(-rows // shard_rows))
+    places = table.sparkSession.createDataFrame(
+        [(p, int(s), int(n)) for p, (s, n) in enumerate(zip(starts, held)) if n], "pivot int, start long, held long")
+    shard = F.floor((F.col("start") + F.pmod(F.xxhash64("id"), "held")) / rows_each).cast("int")
+    base = index.join(F.broadcast(places), "pivot").select(shard.alias("shard"), "id", "vector")
+
+    def sent(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each query with every shard that holds vectors of its nearest pivots."""
+        first, last = starts // rows_each, (starts + np.maximum(held, 1) - 1) // rows_each
+        for batch in batches:
+            if len(batch):
+                near = pivot_orders(np.stack(batch["vector"]).astype(np.float64), pivots, n_files)
+                shards = [sorted({s for p in own[held[own] > 0] for s in range(first[p], last[p] + 1)}) for own in near]
+                yield batch.assign(shard=shards).explode("shard").dropna(subset="shard").astype({"shard": "int32"})
+
+    asked = index.where("asks").select("id", "vector").mapInPandas(sent, f"id long, vector {kind}, shard int")
+    asked = stored(asked, "sent-queries")
+    blocks = asked.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    asked = asked.join(blocks, "shard").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    base = base.join(blocks, "shard").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+    def search(key: tuple, near: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+        if not len(near) or not len(asking):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        found = search_shard(base["id"].to_numpy(), np.stack(base["vector"]), asked["id"].to_numpy(),
-                             np.stack(asked["vector"]), pivots, min(prefix, len(pivots)), k, share)
+        found = search_shard(near["id"].to_numpy(), np.stack(near["vector"]), asking["id"].to_numpy(),
+                             np.stack(asking["vector"]), pivots, longest, prefix, k, limit)
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    base = (sound.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).withColumn("block", every(blocks)))
-    asked = (sound.where("asks").withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-             .withColumn("shard", every(shards)))
     found = (base.select("shard", "block", "id", "vector").groupBy("shard", "block")
              .cogroup(asked.select("shard", "block", "id", "vector").groupBy("shard", "block")).applyInPandas(search, MATCH))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -257,11 +257,17 @@ def test_slots_are_a_permutation(total):
     assert sorted(training_order.permuted(np.arange(total), total, 9)) == list(range(total))
 
 
-def test_neighbours_reach_the_brute_force_recall(spark):
-    vectors = np.random.default_rng(5).normal(size=(3000, 32)).astype(np.float32)
+@pytest.mark.parametrize("spread", [0.0, 0.6])
+def test_neighbours_reach_the_brute_force_recall(spark, spread):
+    pick = np.random.default_rng(5)
+    vectors = pick.normal(size=(3000, 32))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+               * np.exp(spread * pick.normal(size=(3000, 1)))).astype(np.float32)
+    vectors[0] *= 9 / np.linalg.norm(vectors[0])
     vectors[100:200] = vectors[0]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    rows += [(3000, None), (3020, [0.0] * 32), (3040, [float("nan")] * 32), (3060, [None] + [1.0] * 31)]
+    rows += [(3000, None), (3020, [0.0] * 32), (3040, [float("nan")] * 32), (3060, [None] + [1.0] * 31),
+             (None, [1.0] * 32), (3080, [1.0] * 31)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     found = permutation_index.nearest_neighbours(table, F.col("vec_id") % 20 == 0, shard_rows=1500, block_rows=70).collect()
     best = defaultdict(dict)
@@ -276,3 +282,29 @@ def test_neighbours_reach_the_brute_force_recall(spark):
     assert hits >= 0.9 * 20 * len(best)
     assert [best[0][k] for k in range(1, 21)] == list(range(100, 120))
     assert permutation_index.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+    assert permutation_index.nearest_neighbours(table, F.lit(False)).count() == 0
+    few = permutation_index.nearest_neighbours(table.where("vec_id < 3"), F.lit(True)).collect()
+    assert sorted((r.query_id, r.vec_id) for r in few) == [(a, b) for a in range(3) for b in range(3) if a != b]
+
+
+def test_clustered_vectors_are_sought_in_few_shards(spark, monkeypatch):
+    pick = np.random.default_rng(6)
+    centres = pick.normal(size=(40, 32))
+    vectors = centres[np.arange(4000) % 40] + 0.1 * pick.normal(size=(4000, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    sent = {}
+
+    def noted(df, name):
+        sent[name] = kept(df, name)
+        return sent[name]
+
+    kept = permutation_index.stored
+    monkeypatch.setattr(permutation_index, "stored", noted)
+    found = permutation_index.nearest_neighbours(table, F.col("vec_id") % 50 == 0, shard_rows=200).collect()
+    best = defaultdict(set)
+    for r in found:
+        best[r.query_id].add(r.vec_id)
+    hits = sum(len(b & set(np.argsort(-np.where(np.arange(4000) == q, -np.inf, vectors @ vectors[q]))[:20].tolist()))
+               for q, b in best.items())
+    assert len(best) == 80 and hits >= 0.9 * 20 * 80
+    assert sent["sent-queries"].count() < 80 * 20 / 2  # of 20 shards
