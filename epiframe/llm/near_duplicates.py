@@ -2,10 +2,10 @@
 
 A document's signature has 64 symbols of 16 bits.  Two documents of similarity J
 differ in each symbol with probability of about 1 - J, so documents with J >= 0.8 differ in
-at most 27 symbols but for about two pairs in a hundred thousand that lie exactly at 0.8.
-The signature is cut into 14 chunks; by the pigeonhole principle, two signatures
-that differ in at most 27 symbols differ in at most one symbol of some chunk.  So
-every chunk is posted once for each symbol left out, and all pairs within 27
+at most 31 symbols but for about eight pairs in a hundred million that lie exactly at 0.8.
+The signature is cut into 16 chunks; by the pigeonhole principle, two signatures
+that differ in at most 31 symbols differ in at most one symbol of some chunk.  So
+every chunk is posted once for each symbol left out, and all pairs within 31
 differences share a posted key.
 
 Groups of copies are never expanded into pairs of rows.  Equal shingle sets are
@@ -26,8 +26,8 @@ from epiframe.llm.bytescan import mix, shingle_sets, text_blocks
 from epiframe.llm.shared import connected_components, stored, whole_groups
 
 SYMBOLS = 64
-DIFFERENCES = 27
-CHUNKS = [c.tolist() for c in np.array_split(np.arange(SYMBOLS), 14)]
+DIFFERENCES = 31
+CHUNKS = [c.tolist() for c in np.array_split(np.arange(SYMBOLS), 16)]
 MULTIPLIERS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 ADDENDS = mix(np.arange(1001, SYMBOLS + 1001, dtype=np.uint64)).astype(np.uint32)
 
@@ -95,7 +95,7 @@ class Forest:
 
 
 def _close(symbols: np.ndarray, rows: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Pairs of rows that differ in at most 27 symbols, with their differences, in bounded pieces."""
+    """Pairs of rows that differ in at most 31 symbols, with their differences, in bounded pieces."""
     columns = np.ascontiguousarray(symbols.T)
     for a in range(0, len(symbols), rows):
         differ = np.zeros((min(rows, len(symbols) - a), len(symbols) - a), np.uint8)
