@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.functions.dates import parse_report_date
-from epiframe.operators import forecast, repair, revisions
+from epiframe.operators import delays, forecast, repair, revisions
 from epiframe.plans import current
 from epiframe.plans.trends import series
 from epiframe.session import work_path
@@ -133,6 +133,33 @@ SELECT *, avg(new_cases) OVER (PARTITION BY level, who_region ORDER BY obs_date
 FROM c"""
 
 
+def outcome_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days by which deaths and recoveries follow cases in each country, and their share of cases with that delay."""
+    return delays.outcome_delays(country_days(spark, data_dir))
+
+
+SQL_OUTCOME_DELAYS = f"""
+WITH d AS (SELECT country_region, obs_date, sum(coalesce(confirmed, 0)) AS confirmed, sum(coalesce(deaths, 0)) AS deaths,
+                  sum(coalesce(recovered, 0)) AS recovered FROM ({SQL_REPAIRED}) s GROUP BY ALL),
+w AS (SELECT *, confirmed - lag(confirmed, 7, 0) OVER c AS cases_7d, deaths - lag(deaths, 7, 0) OVER c AS deaths_7d,
+             recovered - lag(recovered, 7, 0) OVER c AS recovered_7d
+      FROM d WINDOW c AS (PARTITION BY country_region ORDER BY obs_date)),
+o AS (SELECT country_region, obs_date, 'deaths' AS outcome, deaths AS total, deaths_7d AS weekly FROM w
+      UNION ALL SELECT country_region, obs_date, 'recovered', recovered, recovered_7d FROM w),
+f AS (SELECT o.country_region, outcome, k, corr(weekly, cases_7d) AS fit
+      FROM o CROSS JOIN range(43) r(k) JOIN w ON w.country_region = o.country_region AND w.obs_date = o.obs_date - CAST(k AS INTEGER)
+      GROUP BY ALL HAVING count(*) >= 28 AND min(weekly) < max(weekly) AND min(cases_7d) < max(cases_7d)),
+b AS (SELECT country_region, outcome, min(k) AS k
+      FROM (SELECT *, max(fit) OVER (PARTITION BY country_region, outcome) AS best FROM f) x WHERE fit >= best - 1e-9 GROUP BY ALL)
+SELECT o.country_region, o.outcome, CAST(k AS INTEGER) AS delay_days,
+       CAST(total * 100 AS DOUBLE) / nullif(l.confirmed, 0) AS plain_pct,
+       CAST(total * 100 AS DOUBLE) / nullif(e.confirmed, 0) AS delayed_pct
+FROM o JOIN d l ON l.country_region = o.country_region AND l.obs_date = o.obs_date
+LEFT JOIN b ON b.country_region = o.country_region AND b.outcome = o.outcome
+LEFT JOIN d e ON e.country_region = o.country_region AND e.obs_date = o.obs_date - CAST(k AS INTEGER)
+WHERE o.obs_date = (SELECT max(obs_date) FROM d)"""
+
+
 def case_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's daily new cases forecast two weeks ahead, and for the last two known weeks as a test."""
     return forecast.case_forecast(current.counts(spark, data_dir), last_series_day(spark, data_dir))
