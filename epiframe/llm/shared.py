@@ -51,6 +51,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps until the edges stop
     changing.  Each step reduces by key before it joins, and the number of edges
     never grows.  Nodes without an edge to another node are not returned.
+
+    The reduced sides are dealt anew before they join: otherwise the join would run where the
+    rows were reduced, and all edges of a large component's centre would have to stay in one task.
     """
     current = stored(
         edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
@@ -59,10 +62,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = current.unionByName(current.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = (both.where("v > u").join(lowest, "u")
+        large = (both.where("v > u").join(lowest.hint("rebalance"), "u")
                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
         nearest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = (large.join(nearest, "u").where("v <> m")
+        small = (large.join(nearest.hint("rebalance"), "u").where("v <> m")
                  .select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(nearest.select("u", F.col("m").alias("v"))).distinct())
         current = stored(small, "edges")
