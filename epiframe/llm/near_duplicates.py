@@ -208,5 +208,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bucket_r
 
     classes = (reps.join(links.withColumnRenamed("node", "rep"), "rep", "left")
                .select(*sets, F.coalesce("component", "rep").alias("component_id")))
-    return (features.join(classes, sets, "left")
+    # Dealt anew before the join, so that a large group of exact copies need not stay in one task.
+    return (features.join(classes.hint("rebalance"), sets, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
