@@ -59,5 +59,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, cache_path: str,
     (misses.mapInArrow(_count(tokenizer_path), "content string, n_tokens long")
      .select("content", F.lit(version).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache_path))
     counts = (read_cache(spark, cache_path).where(F.col("tokenizer") == version)
-              .groupBy("content").agg(F.max("n_tokens").alias("n_tokens")))
+              .groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
+              # Dealt anew before the join, so that the rows of one common content need not stay in one task.
+              .hint("rebalance"))
     return contents.select("doc_id", "n_bytes", "content").join(counts, "content").select("doc_id", "n_bytes", "n_tokens")
