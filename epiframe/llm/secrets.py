@@ -62,8 +62,9 @@ def scan_secrets(docs: DataFrame, ledger_path: str) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     paths = docs.select("doc_id", F.sha2(text, 256).alias("blob"), text.alias("text"))
-    unseen = (paths.select("blob", "text").join(read_ledger(docs.sparkSession, ledger_path), "blob", "left_anti")
-              .groupBy("blob").agg(F.first("text").alias("text")))
+    # Copies are reduced where they are read, before any text is shuffled.
+    unseen = (paths.groupBy("blob").agg(F.first("text").alias("text"))
+              .join(read_ledger(docs.sparkSession, ledger_path), "blob", "left_anti"))
     (unseen.mapInArrow(_scan, "blob string, spans array<struct<kind:string,start:int,end:int>>")
      .select("blob", F.lit(RULES_VERSION).alias("rules"), "spans").write.mode("append").parquet(ledger_path))
     found = read_ledger(docs.sparkSession, ledger_path).where("size(spans) > 0").dropDuplicates(["blob"])

@@ -54,8 +54,9 @@ def token_counts(docs: DataFrame, tokenizer_path: str, cache_path: str,
     contents = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), normalise(text).alias("text"))
     contents = contents.withColumn("content", F.sha2("text", 256))
     known = read_cache(spark, cache_path).where(F.col("tokenizer") == version)
-    misses = (contents.select("content", "text").join(known, "content", "left_anti")
-              .groupBy("content").agg(F.first("text").alias("text")))
+    # Copies are reduced where they are read, before any text is shuffled.
+    misses = (contents.groupBy("content").agg(F.first("text").alias("text"))
+              .join(known, "content", "left_anti"))
     (misses.mapInArrow(_count(tokenizer_path), "content string, n_tokens long")
      .select("content", F.lit(version).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache_path))
     counts = (read_cache(spark, cache_path).where(F.col("tokenizer") == version)
