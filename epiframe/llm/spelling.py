@@ -134,7 +134,8 @@ def near_words(words: DataFrame) -> DataFrame:
     schema = "key string, word string, n long"
     pivots = words.mapInArrow(_keys(frequency, True), schema)
     index = words.mapInArrow(_keys(frequency, False), schema).toDF("key", "near", "near_n")
-    found = pivots.join(index, (pivots["key"] == index["key"]) & _one_edit(F.col("word"), F.col("near")))
+    # A word has many keys, so the index outgrows by far the table of words that its size is judged by: it is never broadcast.
+    found = pivots.join(index.hint("merge"), (pivots["key"] == index["key"]) & _one_edit(F.col("word"), F.col("near")))
     both = F.explode(F.array(F.struct("word", "n", "near", "near_n"),
                              F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"),
                                       F.col("n").alias("near_n"))))
@@ -161,11 +162,11 @@ def spelling_variants(docs: DataFrame, least_letters: int = 7, least_count: int
     roots = best.where("form is not null").select("word", F.col("form").alias("root"))
     while True:
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        roots = stored(roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"),
-                                                                 F.col("next").isNotNull().alias("moved")), "word-roots")
+        roots = stored(roots.join(onward.hint("merge"), "root", "left").select(
+            "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word-roots")
         if roots.where("moved").isEmpty():
             break
         roots = roots.drop("moved")
-    return (words.join(best, "word", "left").join(roots.drop("moved"), "word", "left")
+    return (words.join(best.hint("merge"), "word", "left").join(roots.drop("moved").hint("merge"), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n",
                     F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"), "form_n"))

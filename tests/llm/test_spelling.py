@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from epiframe.llm.shared import stored
 from epiframe.llm.spelling import near_words, spelling_variants
 
 SCHEMA = "doc_id long, text string, word string, n string"
@@ -63,3 +64,11 @@ def test_variants_match_plain_version(spark):
 def test_no_words(spark):
     for rows in ([], [(1, "short ones", "", "")]):
         assert spelling_variants(spark.createDataFrame(rows, SCHEMA)).count() == 0
+
+
+def test_index_is_not_broadcast(spark):
+    """The index of a stored table is many times larger than the table, whose size is all that is known of it."""
+    words = stored(spark.createDataFrame([("abcdefgh", 20), ("abcdefgi", 2)], "word string, n long"), "words")
+    found = near_words(words)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {("abcdefgh", 20, "abcdefgi", 2), ("abcdefgi", 2, "abcdefgh", 20)}
