@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from epiframe.operators.outliers import unusual_counts
 from epiframe.plans import audits, current, exports, reports, snapshots, trends
 from tests.test_oracles import CASES
 
@@ -86,3 +87,8 @@ def test_audits_and_metrics_plan(spark, small):
     for df in (audits.restated_reports(spark, small), snapshots.country_metrics(spark, small)):
         assert "CartesianProduct" not in plan(df)
         assert "BroadcastNestedLoopJoin" not in plan(df)
+
+
+def test_neighbours_of_a_count_are_sorted_once_per_median(spark, small):
+    text = optimized(unusual_counts(current.place_daily_changes(spark, small)))
+    assert len(re.findall(r"sort_array\(|array_sort\(", text)) == 2
