@@ -73,13 +73,38 @@ def _sequences(tokenizer_path: str, length: int, end_id: int):
     return run
 
 
-def _slots(key: int):
+def _packed(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _shard_blocks(key: int, shard_slots: int, held_bytes: int = 2**26):
+    def blocks(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held)
+        shards = table.column("slot").to_numpy() // shard_slots
+        order = np.argsort(shards, kind="stable")
+        table = table.take(pa.array(order)).combine_chunks()
+        found, starts = np.unique(shards[order], return_index=True)
+        sizes = np.diff(starts, append=len(order))
+        return pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(
+            [_packed(table.slice(a, n)) for a, n in zip(starts.tolist(), sizes.tolist())], pa.binary())], names=["shard", "block"])
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Give each sequence its slot, and pack those of one shard together: ids compress far better in blocks than alone."""
+        held, size = [], 0
         for batch in batches:
             if batch.num_rows:
                 slots = permuted(batch.column(0).to_numpy(), batch.column(1)[0].as_py(), key)
-                yield pa.RecordBatch.from_arrays([pa.array(slots), *batch.columns[2:]],
-                                                 names=["slot", *batch.schema.names[2:]])
+                held.append(pa.RecordBatch.from_arrays([pa.array(slots), *batch.columns[2:]],
+                                                       names=["slot", *batch.schema.names[2:]]))
+                size += batch.nbytes
+            if size >= held_bytes:
+                yield blocks(held)
+                held, size = [], 0
+        if held:
+            yield blocks(held)
     return run
 
 
@@ -90,16 +115,20 @@ def _write_shards(folder: str, stride: int, shard_slots: int):
         for table in whole_groups(batches, "shard", 1):
             shards = table.column("shard").to_numpy()
             for shard in np.unique(shards).tolist():
-                part = table.filter(pa.array(shards == shard))
+                packed = table.column("block").filter(pa.array(shards == shard))
+                part = pa.concat_tables(pa.ipc.open_stream(b.as_buffer()).read_all() for b in packed).sort_by("slot")
                 data = b"".join(x.ljust(stride, b"\0") for x in part.column("ids").to_pylist())
                 name = f"shard-{shard:08d}.bin"
                 draft = posixpath.join(root, f".{name}-{uuid.uuid4().hex}")
                 with system.open_output_stream(draft) as out:
                     out.write(data)
                 system.move(draft, posixpath.join(root, name))
-                yield from (part.drop(["ids"]).append_column("byte_offset", pa.array(
-                    part.column("slot").to_numpy() % shard_slots * stride)).append_column("ids_crc32", pa.array(
-                        [zlib.crc32(x) for x in part.column("ids").to_pylist()], pa.int64())).to_batches())
+                added = {"shard": np.full(len(part), shard), "byte_offset": part.column("slot").to_numpy() % shard_slots * stride,
+                         "ids_crc32": [zlib.crc32(x) for x in part.column("ids").to_pylist()]}
+                part = part.drop(["ids"])
+                for name, values in added.items():
+                    part = part.append_column(name, pa.array(values, pa.int64()))
+                yield from part.to_batches()
     return run
 
 
@@ -134,10 +163,9 @@ def write_training_order(docs: DataFrame, tokenizer_path: str, folder: str, key:
     numbered = (sequences.withColumn("part", part).join(F.broadcast(before), "part")
                 .select((F.col("before") + F.col("row").bitwiseAND((1 << 33) - 1)).alias("number"), "total",
                         "doc_ids", "starts", "lengths", "ids"))
-    index = (numbered.mapInArrow(_slots(key), f"slot long, {PARTS}, ids binary")
-             .withColumn("shard", F.floor(F.col("slot") / shard_slots))
+    index = (numbered.mapInArrow(_shard_blocks(key, shard_slots), "shard long, block binary")
              # A shard is a range of slots, so dealing whole shards needs no sample of the rows.
-             .repartition("shard").sortWithinPartitions("shard", "slot")
+             .repartition("shard").sortWithinPartitions("shard")
              .mapInArrow(_write_shards(folder, 2 * length, shard_slots),
                          f"slot long, {PARTS}, shard long, byte_offset long, ids_crc32 long"))
     return stored(index, "shard-index")

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -252,6 +253,18 @@ def test_training_shards_query_writes_every_token(spark, data_root):
     assert sorted(map(tuple, lengths.collect())) == sorted(map(tuple, packed.collect()))
 
 
+def test_sequences_of_a_shard_travel_in_compressed_blocks():
+    # Made-up ids, most of them small as in real texts.
+    ids = np.minimum(np.random.default_rng(3).zipf(1.3, (4000, 256)), 49_000).astype("<u2")
+    rows = pa.RecordBatch.from_pydict({"number": range(4000), "total": [4000] * 4000, "ids": [x.tobytes() for x in ids]})
+    blocks = pa.Table.from_batches(training_order._shard_blocks(5, 1000)(iter([rows.slice(0, 1500), rows.slice(1500)])))
+    assert blocks.column("shard").to_pylist() == [0, 1, 2, 3]
+    assert sum(map(len, blocks.column("block").to_pylist())) < 0.75 * ids.nbytes
+    found = pa.concat_tables(pa.ipc.open_stream(b).read_all() for b in blocks.column("block").to_pylist())
+    assert dict(zip(found.column("slot").to_pylist(), found.column("ids").to_pylist())) == dict(
+        zip(training_order.permuted(np.arange(4000), 4000, 5).tolist(), rows.column("ids").to_pylist()))
+
+
 @pytest.mark.parametrize("total", [1, 2, 3, 17, 1000])
 def test_slots_are_a_permutation(total):
     assert sorted(training_order.permuted(np.arange(total), total, 9)) == list(range(total))
