province_daily_trends: cut only large places by day

Symptom: The query shuffled many times what it read, and the last windows spilled to disk.
Evidence: Every place was cut by day, so nearly every row travelled again with up to seven rows before it: 34 million rows reached the last windows for 4.5 million reports.
Fix: Only places of more than 100,000 rows are cut by day. A count per place finds them; the others are sorted whole in one task, after one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2396 -> 751 s, shuffle 7.93 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.46 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 13866 -> 3459 s, shuffle 48.21 -> 7.60 GB, spill 15.72 -> 0.00 GB, read 1.68 -> 4.26 GB, longest task 63 -> 18 s, peak JVM execution memory of a task 1208 -> 201 MB; with hot keys, at 1 GB of input CPU 2291 -> 829 s, shuffle 8.02 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.45 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -26,6 +26,11 @@ One day may itself hold a large share of a country's rows, or all its rows may b
 ``split="rows"`` therefore cuts the whole order into ranges of about equal size, wherever that falls,
 and lets each range be a bucket.  It costs a second shuffle and a scan that samples the order, so
 ``split="day"`` stays the default for tables whose days fit a task.
+
+Where groups are many and small, such as places, a day holds hardly a row of one, and the halo
+outweighs the rows it serves.  ``split="large"`` cuts only groups of more than ``large`` rows by day
+and leaves the others whole.  It counts the rows of each group first, which reads the group columns
+once more but shuffles only counts.
 """
 
 from __future__ import annotations
@@ -52,12 +57,12 @@ def _desc(cols: Sequence[str]) -> list[Column]:
 def ordered_changes(df: DataFrame, group: Sequence[str], order: Sequence[str],
                     changes: dict[str, str], means: dict[str, str], width: int = 7,
                     split: str | None = "day", between: dict[str, Column] | None = None,
-                    position: str | None = None) -> DataFrame:
+                    position: str | None = None, large: int = 100_000) -> DataFrame:
     """Add lag differences and trailing means in a per-group row order.
 
     ``order`` lists the ordering columns, ascending with NULLs last; its first
-    column is the day.  ``split`` cuts groups into buckets by ``day`` or by ``rows``; None keeps each
-    group in one task.  ``changes`` maps
+    column is the day.  ``split`` cuts groups into buckets by ``day`` or by ``rows``, or only those
+    of more than ``large`` rows by day (``large``); None keeps each group in one task.  ``changes`` maps
     an output name to the column it differences (value minus the previous
     row's value, NULL on a group's first row or when either is NULL);
     ``means`` maps an output name to a change it averages over the current
@@ -68,12 +73,19 @@ def ordered_changes(df: DataFrame, group: Sequence[str], order: Sequence[str],
     """
     between = between or {}
     group, order = list(group), list(order)
-    if split not in ("day", "rows", None):
+    if split not in ("day", "rows", "large", None):
         raise ValueError(f"unknown split {split!r}")
     if split is None:
         return _windowed(df, group, order, changes, means, width, between, position)
 
     day = order[0]
+    if split == "large":
+        whole, cut = _by_size(df, group, large)
+        # Without a day, the whole group is one bucket.
+        whole = whole.withColumn(_BUCKET, F.lit(None).cast(df.schema[day].dataType))
+        out = _windowed(whole, [*group, _BUCKET], order, changes, means, width, between, position)
+        return out.drop(_BUCKET).unionByName(
+            ordered_changes(cut, group, order, changes, means, width, "day", between, position))
     if split == "rows":
         # The row number parts rows that agree in every other column, so that even copies spread over ranges.
         df, order = df.withColumn(_ROW, F.monotonically_increasing_id()), [*order, _ROW]
@@ -124,6 +136,16 @@ def ordered_changes(df: DataFrame, group: Sequence[str], order: Sequence[str],
     return out.where(~F.col(_HALO)).drop(_HALO, _BUCKET, _ROW)
 
 
+def _by_size(df: DataFrame, group: list[str], large: int) -> tuple[DataFrame, DataFrame]:
+    """Rows of groups of up to ``large`` rows, and those of larger groups."""
+    names = [f"_large_{c}" for c in group]
+    # One row per ``large`` rows of the table at most, so the list stays small enough to broadcast.
+    found = F.broadcast(df.groupBy(*group).count().where(F.col("count") > large)
+                        .select(*[F.col(c).alias(n) for c, n in zip(group, names)]))
+    same = [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(group, names)]
+    return df.join(found, same, "left_anti"), df.join(found, same, "left_semi")
+
+
 def _windowed(df: DataFrame, partition: list[str], order: list[str],
               changes: dict[str, str], means: dict[str, str], width: int,
               between: dict[str, Column], position: str | None) -> DataFrame:

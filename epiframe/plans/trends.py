@@ -67,7 +67,7 @@ WINDOW f AS (PARTITION BY country_region ORDER BY pos ROWS BETWEEN 6 PRECEDING A
 
 def province_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated series rows with daily new cases and 7-row means per province."""
-    rows = trends.daily_trends(series(spark, data_dir), keys=("country_region", "province_state"))
+    rows = trends.daily_trends(series(spark, data_dir), split="large", keys=("country_region", "province_state"))
     return rows.drop("_pos")
 
 

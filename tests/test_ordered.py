@@ -50,6 +50,17 @@ def test_split_equals_single_window(spark, seed, width, split):
         assert (x[6] is None and y[6] is None) or abs(x[6] - y[6]) < 1e-9
 
 
+def test_only_large_groups_are_cut(spark):
+    # Over 1000 rows: "hot" with x, y and no p. NULL names are groups like others.
+    df = spark.createDataFrame(_rows(3, 6000), SCHEMA)
+    kwargs = dict(group=["g", "p"], order=["day", "v", "w"], changes={"dv": "v"}, means={"mv": "dv"}, position="at")
+    found = ordered_changes(df, split="large", large=1000, **kwargs)
+    cut = {(r.g, r.p) for r in found.where("at._bucket is not null").select("g", "p").distinct().collect()}
+    assert cut == {("hot", "x"), ("hot", "y"), ("hot", None)}
+    plain = lambda d: sorted(str((r.g, r.p, r.day, r.v, r.w, r.dv, round(r.mv or 0, 9))) for r in d.collect())
+    assert plain(found) == plain(ordered_changes(df, split=None, **kwargs))
+
+
 @pytest.fixture
 def whole_partitions(spark):
     """Small partitions stay apart, as large ones would."""

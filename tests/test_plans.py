@@ -78,6 +78,15 @@ def test_day_split_shuffles_the_series_once(spark, small, query):
     assert "ReusedExchange" in text
 
 
+def test_small_places_are_not_cut_by_day(spark, small):
+    # Rows before each day are copied to it only in places too large for a task, so the series is shuffled once.
+    df = trends.province_daily_trends(spark, small)
+    df.collect()
+    final = plan(df).split("== Initial Plan ==")[0]
+    assert "Final Plan" in final and "Window" in final
+    assert "_halo" not in final and "Union" not in final
+
+
 def test_csv_parsing_needs_no_shuffle(spark, small):
     text = plan(exports.csv_lenient_load(spark, small))
     assert "Exchange" not in text
