region_daily_report: work out the current series once

Symptom: The query wrote and read seven times its input in shuffles.
Evidence: The current series was worked out three times: for the counts, for each country's region, and for the series' first day, which repeated the whole repair.
Fix: The first day comes from the reports' day column, in the scan that finds the last day. Counts and regions ask for the same columns, and the join with regions is null-safe, so Spark plans one aggregate and one shuffle for both.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1666 -> 1228 s, shuffle 7.92 -> 3.28 GB, spill 0.01 -> 0.00 GB, read 1.55 -> 0.76 GB, longest task 32 -> 57 s, peak JVM execution memory of a task 1040 -> 973 MB; at 6 GB of input CPU 8107 -> 5149 s, shuffle 50.28 -> 21.68 GB, spill 0.00 -> 0.00 GB, read 8.72 -> 4.21 GB, longest task 44 -> 49 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1635 -> 1035 s, shuffle 7.87 -> 3.26 GB, spill 0.01 -> 0.00 GB, read 1.53 -> 0.74 GB, longest task 46 -> 37 s, peak JVM execution memory of a task 1040 -> 973 MB.

@@ -117,19 +117,26 @@ def main_regions(current: DataFrame) -> DataFrame:
         F.min_by("who_region", F.struct(-F.col("count"), "who_region")).alias("who_region"))
 
 
-def region_daily_report(days: DataFrame, regions: DataFrame) -> DataFrame:
+def region_daily_report(days: DataFrame, regions: DataFrame, first_day: Column | None = None) -> DataFrame:
     """Counts, daily changes and fatality per region and for the world, per calendar day.
 
     ``days`` comes from ``country_days`` and ``regions`` from ``main_regions``; countries
     without a region form one of their own (NULL).  One aggregate serves both levels.
+    ``first_day`` is the series' first day, by default the earliest of ``days``, which works
+    these out a second time; callers holding the raw reports pass a cheaper scalar.
     """
-    placed = days.join(regions, "country_region", "left")
+    if first_day is None:
+        first_day = days.select(F.min("obs_date")).scalar()
+    # A plain equality would filter missing names out of the reports behind ``regions``, which then could not share
+    # their shuffle with ``days``. A missing name has no region.
+    named = regions.select(F.col("country_region").alias("_country"),
+                           F.when(F.col("country_region").isNotNull(), F.col("who_region")).alias("who_region"))
+    placed = days.join(named, F.col("country_region").eqNullSafe(F.col("_country")), "left")
     sums = placed.groupingSets([["obs_date", "who_region"], ["obs_date"]], "obs_date", "who_region").agg(
         *[F.sum(c).alias(c) for c in COUNTS], F.sum((F.col("confirmed") > 0).cast("long")).alias("n_countries"),
         F.when(F.grouping("who_region") == 1, "world").otherwise("region").alias("level"))
     # One row per day in each level and region.
     w = Window.partitionBy("level", "who_region").orderBy("obs_date")
-    first_day = days.select(F.min("obs_date")).scalar()
     changed = sums.withColumn("new_cases", F.when(F.col("obs_date") == first_day, F.lit(0).cast("long"))
                               .otherwise(F.col("confirmed") - F.lag("confirmed", 1, 0).over(w)))
     return changed.select("level", "who_region", "obs_date", "n_countries", *COUNTS, "new_cases",

@@ -26,10 +26,12 @@ def current(spark: SparkSession, data_dir: str, up_to: str = "ingested_at") -> D
     return ops.current_series(series(spark, data_dir), columns=columns)
 
 
-def counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current series with its three counts alone; reads only what decides them."""
-    return ops.current_series(series(spark, data_dir),
-                              columns=[*ops.PLACE, "obs_date", "confirmed", "deaths", "recovered"])
+def counts(spark: SparkSession, data_dir: str, up_to: str = "recovered") -> DataFrame:
+    """The current series with its three counts alone; reads only what decides them.
+
+    A query that also uses ``current`` passes the same ``up_to``: both then share one aggregate and its shuffle.
+    """
+    return current(spark, data_dir, up_to).select(*ops.PLACE, "obs_date", "confirmed", "deaths", "recovered")
 
 
 def totals(spark: SparkSession, data_dir: str) -> DataFrame:

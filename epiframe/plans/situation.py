@@ -19,9 +19,14 @@ def last_series_day(spark: SparkSession, data_dir: str) -> Column:
     return series(spark, data_dir).select(F.max("obs_date")).scalar()
 
 
-def repaired(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per place and calendar day, without gaps or falling totals."""
-    return repair.repaired_series(current.counts(spark, data_dir), last_series_day(spark, data_dir))
+def first_series_day(spark: SparkSession, data_dir: str) -> Column:
+    """The earliest day of any report, as a scalar that reads one column."""
+    return series(spark, data_dir).select(F.min("obs_date")).scalar()
+
+
+def repaired(spark: SparkSession, data_dir: str, up_to: str = "recovered") -> DataFrame:
+    """One row per place and calendar day, without gaps or falling totals; ``up_to`` as in ``current.counts``."""
+    return repair.repaired_series(current.counts(spark, data_dir, up_to), last_series_day(spark, data_dir))
 
 
 def series_repair_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,9 +69,9 @@ SELECT country_region, province_state, obs_date, confirmed, deaths, recovered,
 FROM fixed WINDOW w AS (PARTITION BY country_region, province_state ORDER BY obs_date)"""
 
 
-def country_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repaired totals per country and calendar day."""
-    return repair.country_days(repaired(spark, data_dir))
+def country_days(spark: SparkSession, data_dir: str, up_to: str = "recovered") -> DataFrame:
+    """Repaired totals per country and calendar day; ``up_to`` as in ``current.counts``."""
+    return repair.country_days(repaired(spark, data_dir, up_to))
 
 
 def situation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +116,8 @@ FROM g WHERE high GROUP BY country_region, run"""
 def region_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, daily changes and fatality per WHO region and for the world on every day of the series."""
     regions = repair.main_regions(current.current(spark, data_dir, up_to="who_region"))
-    return repair.region_daily_report(country_days(spark, data_dir), regions)
+    return repair.region_daily_report(country_days(spark, data_dir, up_to="who_region"), regions,
+                                      first_series_day(spark, data_dir))
 
 
 SQL_REGION_DAILY = f"""

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from epiframe.operators.outliers import unusual_counts
-from epiframe.plans import audits, current, exports, reports, snapshots, trends
+from epiframe.plans import audits, current, exports, reports, situation, snapshots, trends
 from tests.test_oracles import CASES
 
 
@@ -87,6 +87,14 @@ def test_small_places_are_not_cut_by_day(spark, small):
     assert "_halo" not in final and "Union" not in final
 
 
+def test_regions_and_their_counts_share_one_current_series(spark, small):
+    df = situation.region_daily_report(spark, small)
+    df.collect()
+    final = plan(df).split("\n+- == Initial Plan ==")[0]
+    assert final.count("partial_max(struct(ingested_at") == 1
+    assert "ReusedExchange" in final
+
+
 def test_csv_parsing_needs_no_shuffle(spark, small):
     text = plan(exports.csv_lenient_load(spark, small))
     assert "Exchange" not in text

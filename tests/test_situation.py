@@ -156,6 +156,18 @@ def test_a_null_decision_withdraws_an_earlier_one(spark):
     assert [(r.population_name, r.case_name, r.total_cases, r.confirmed) for r in found] == [("P", "R", 5, 7)]
 
 
+def test_a_missing_country_has_no_region(spark):
+    days = spark.createDataFrame([(c, day(n), n + 1, 0, 0) for c in ("A", "B", None) for n in range(3)],
+                                 "country_region string, obs_date date, confirmed long, deaths long, recovered long")
+    regions = spark.createDataFrame([("A", "X"), (None, "Y")], "country_region string, who_region string")
+    found = repair.region_daily_report(days, regions)
+    rows = {(r.level, r.who_region, r.obs_date): (r.confirmed, r.new_cases) for r in found.collect()}
+    assert rows == {(level, region, day(n)): (k * (n + 1), k * (n > 0)) for level, region, k in
+                    (("region", "X", 1), ("region", None, 2), ("world", None, 3)) for n in range(3)}
+    given = repair.region_daily_report(days, regions, days.select(F.min("obs_date")).scalar())
+    assert sorted(map(str, given.collect())) == sorted(map(str, found.collect()))
+
+
 def test_jobs_write_their_tables(spark, data_root, tmp_path):
     folder = os.path.join(data_root, "odd")
     rows = situation.series_repair_job(spark, folder, f"{tmp_path}/repair")
