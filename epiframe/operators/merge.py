merged_sources_job: sort rows after the shuffle instead of before it

Symptom: The merge spilled to disk.
Evidence: To pick one row per place and day before the shuffle, each scan task sorted all of its wide rows, although 97% of them stayed. Two more shuffled sorts followed.
Fix: Rows are shuffled by place first and sorted once there, for the choice and for the trends. Only places of more than 100,000 rows, found by a count, are reduced before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1677 -> 1531 s, shuffle 5.70 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.18 GB, longest task 48 -> 18 s, peak JVM execution memory of a task 872 -> 268 MB; at 6 GB of input CPU 8141 -> 8295 s, shuffle 37.34 -> 18.74 GB, spill 0.60 -> 0.00 GB, read 10.84 -> 17.46 GB, longest task 47 -> 50 s, peak JVM execution memory of a task 906 -> 403 MB; with hot keys, at 1 GB of input CPU 1668 -> 1487 s, shuffle 5.69 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.24 GB, longest task 37 -> 22 s, peak JVM execution memory of a task 872 -> 235 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.operators.conform import coalesce_aliases
+from epiframe.operators.ordered import by_size
 from epiframe.operators.series import PLACE, change
 
 # Columns of a merged series, the names under which sources hold them, and their types.
@@ -26,19 +27,27 @@ WINNER = ["_rank", "ingested_at", "line_id", "confirmed", "deaths", "recovered",
           "file_name", "source"]
 
 
-def merge_sources(sources: dict[str, DataFrame]) -> DataFrame:
+def merge_sources(sources: dict[str, DataFrame], large: int = 100_000) -> DataFrame:
     """One row per place and day found in any of ``sources``, the first source's row going first.
 
     Every output column takes the first value that is not NULL among its names, row by row, so a
     source may hold its days in either column.  The winner's own NULLs stay.  Columns that only one source has
-    are NULL for the others.  Undated rows are left out.
+    are NULL for the others.  Undated rows are left out.  Places of more than ``large`` rows are reduced before
+    they are shuffled.
     """
     tagged = [df.withColumns({"source": F.lit(name), "_rank": F.lit(-k)}) for k, (name, df) in enumerate(sources.items())]
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-    rows = coalesce_aliases(together, MERGED_ALIASES, MERGED_TYPES).where("obs_date is not null")
-    won = rows.groupBy(*PLACE, "obs_date").agg(F.max(F.struct(*WINNER)).alias("w"))
-    return won.select(*PLACE, "obs_date", *[F.col(f"w.{c}").alias(c) for c in MERGED_ALIASES
-                                            if c not in (*PLACE, "obs_date", "_rank")])
+    usual, crowded = by_size(coalesce_aliases(together, MERGED_ALIASES, MERGED_TYPES), PLACE, large)
+    # An aggregate before the shuffle sorts all rows of a scan task, though hardly any share a place and day.
+    # Only crowded places are reduced first. The trends need the rows by place too, so they are not shuffled again.
+    rows = usual.unionByName(_winners(crowded)).repartition(*PLACE)
+    return _winners(rows).drop("_rank")
+
+
+def _winners(rows: DataFrame) -> DataFrame:
+    won = (rows.where("obs_date is not null").groupBy(*PLACE, "obs_date")
+           .agg(F.max(F.struct(*WINNER)).alias("w")))
+    return won.select(*[c if c in (*PLACE, "obs_date") else F.col(f"w.{c}").alias(c) for c in MERGED_ALIASES])
 
 
 def with_place_trends(merged: DataFrame, width: int = 7) -> DataFrame:

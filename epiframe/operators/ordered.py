@@ -80,7 +80,7 @@ def ordered_changes(df: DataFrame, group: Sequence[str], order: Sequence[str],
 
     day = order[0]
     if split == "large":
-        whole, cut = _by_size(df, group, large)
+        whole, cut = by_size(df, group, large)
         # Without a day, the whole group is one bucket.
         whole = whole.withColumn(_BUCKET, F.lit(None).cast(df.schema[day].dataType))
         out = _windowed(whole, [*group, _BUCKET], order, changes, means, width, between, position)
@@ -136,7 +136,7 @@ def ordered_changes(df: DataFrame, group: Sequence[str], order: Sequence[str],
     return out.where(~F.col(_HALO)).drop(_HALO, _BUCKET, _ROW)
 
 
-def _by_size(df: DataFrame, group: list[str], large: int) -> tuple[DataFrame, DataFrame]:
+def by_size(df: DataFrame, group: Sequence[str], large: int = 100_000) -> tuple[DataFrame, DataFrame]:
     """Rows of groups of up to ``large`` rows, and those of larger groups."""
     names = [f"_large_{c}" for c in group]
     # One row per ``large`` rows of the table at most, so the list stays small enough to broadcast.

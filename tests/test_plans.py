@@ -5,8 +5,10 @@ import re
 
 import pytest
 
+from epiframe.operators import merge
 from epiframe.operators.outliers import unusual_counts
 from epiframe.plans import audits, current, exports, reports, situation, snapshots, trends
+from epiframe.sources.tables import read_table
 from tests.test_oracles import CASES
 
 
@@ -95,6 +97,14 @@ def test_regions_and_their_counts_share_one_current_series(spark, small):
     assert "ReusedExchange" in final
 
 
+def test_merged_rows_are_sorted_once_and_after_their_shuffle(spark, small):
+    df = merge.with_place_trends(merge.merge_sources({"reports": read_table(spark, small, "case_reports")}))
+    df.collect()
+    above, exchange, below = plan(df).split("\n+- == Initial Plan ==")[0].partition("Exchange hashpartitioning")
+    assert exchange and len(re.findall(r"\bSort \[", above)) == 1
+    assert not re.search(r"SortAggregate|Sort \[|Exchange", below)
+
+
 def test_csv_parsing_needs_no_shuffle(spark, small):
     text = plan(exports.csv_lenient_load(spark, small))
     assert "Exchange" not in text

@@ -129,7 +129,8 @@ def test_later_arrivals_never_change_what_was_known(spark):
     assert after["A", 1] == (22, 99, 77, 350.0) and after["A", 2] == (30, 31, 1, 3.33)
 
 
-def test_sources_are_merged_by_value(spark):
+@pytest.mark.parametrize("large", [0, 3, 100_000])  # all places, one of two, none
+def test_sources_are_merged_by_value(spark, large):
     reports = spark.createDataFrame(
         [("A", None, "2021-01-01", None, 5, 1.5), ("A", None, None, dt.date(2021, 1, 2), 7, None), ("A", None, "n/a", None, 8, None)],
         "country_region string, province_state string, report_date string, date date, confirmed long, lon double")
@@ -138,7 +139,7 @@ def test_sources_are_merged_by_value(spark):
          ("A", None, dt.date(2021, 1, 4), None, 3.5, 3), ("A", "", dt.date(2021, 1, 4), 4, None, 4)],
         "`Country/Region` string, province_state string, Date date, confirmed long, Long double, line_id long"
     ).withColumnRenamed("Country/Region", "country_region")
-    found = merge.with_place_trends(merge.merge_sources({"reports": reports, "exports": exports})).collect()
+    found = merge.with_place_trends(merge.merge_sources({"reports": reports, "exports": exports}, large)).collect()
     rows = {(r.province_state, r.obs_date.day): (r.source, r.confirmed, r.long, r.line_id, r.new_cases) for r in found}
     assert rows == {(None, 1): ("reports", 5, 1.5, None, None), (None, 2): ("reports", 7, None, None, 2),
                     (None, 4): ("exports", None, 3.5, 3, None), ("", 4): ("exports", 4, None, 4, None)}
